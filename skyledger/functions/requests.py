@@ -60,8 +60,8 @@ def is_integer(text: Column) -> Column:
 def integer_bound(text: Column) -> Column:
     """An integer bound as a long; values past the long range are clamped."""
     big = F.when(is_integer(text), text.try_cast("decimal(38,0)"))
-    clamped = F.least(F.greatest(big, F.lit(-_LONG_MAX - 1).cast("decimal(38,0)")),
-                      F.lit(_LONG_MAX).cast("decimal(38,0)"))
+    clamped = F.when(big.isNotNull(), F.least(F.greatest(big, F.lit(-_LONG_MAX - 1).cast("decimal(38,0)")),
+                                              F.lit(_LONG_MAX).cast("decimal(38,0)")))
     huge = F.when(is_integer(text) & big.isNull(),
                   F.when(text.startswith("-"), F.lit(-_LONG_MAX - 1)).otherwise(F.lit(_LONG_MAX)))
     return F.coalesce(clamped.cast("long"), huge.cast("long"))

@@ -98,6 +98,7 @@ def append_daily(
     first: tuple = (),
     extra: tuple[str, ...] = (),
     schema: StructType = DAILY_SCHEMA,
+    order: tuple[str, ...] = DAILY_ORDER,
 ) -> LoadReport:
     """Append cleaned rows to the daily table, never storing a key twice.
 
@@ -111,6 +112,7 @@ def append_daily(
 
     ``extra`` names additional columns of ``cleaned`` stored after the
     standard ones and before ``year``; ``schema`` is then the table's schema.
+    ``order`` sets the order new ids follow (station then date by default).
     """
     if on_conflict not in ("skip", "error"):
         raise ValueError("on_conflict must be 'skip' or 'error'")
@@ -132,7 +134,7 @@ def append_daily(
     if skipped and on_conflict == "error":
         raise KeyConflictError(f"{skipped} batch keys are already stored in {path}")
     new = flagged.where(F.col("_stored").isNull()).drop("_stored")
-    numbered = with_rowid(new, DAILY_ORDER, start=_max_rowid(stored) + 1).checkpoint(eager=True)
+    numbered = with_rowid(new, order, start=_max_rowid(stored) + 1).checkpoint(eager=True)
     added = numbered.count()
     if added:
         _write_daily(numbered, path, [*DAILY_COLUMNS[:-1], *extra, "year"])

@@ -264,18 +264,24 @@ SELECT temperature_recorded_date, max_temp_in_C, min_temp_in_C, precipitation_CM
 FROM ({CLEAN_DAILY_SQL})
 """
 
+def _tenths_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN nullif(TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS INTEGER), -9999) END")
+
+
+_DATE_SQL = ("CASE WHEN regexp_full_match(regexp_replace(date, '^\\s+|\\s+$', '', 'g'), '[0-9]{8}') "
+             "THEN CAST(try_strptime(regexp_replace(date, '^\\s+|\\s+$', '', 'g'), '%Y%m%d') AS DATE) END")
+
 BAD_VALUE_CENSUS_SQL = f"""
-WITH j AS (
-  SELECT r.date, r.max_temp_C, r.min_temp_C, r.precipitation_MM, c.*
-  FROM (SELECT *, row_number() OVER () AS rn FROM raw_readings) r
-  JOIN (SELECT *, row_number() OVER () AS rn FROM ({CLEAN_DAILY_SQL})) c USING (rn))
-SELECT 'date' AS "column", date AS raw, count(*) AS rows FROM j WHERE temperature_recorded_date IS NULL GROUP BY 1, 2
+SELECT 'date' AS "column", date AS raw, count(*) AS rows FROM raw_readings WHERE ({_DATE_SQL}) IS NULL GROUP BY 1, 2
 UNION ALL
-SELECT 'max_temp_C', max_temp_C, count(*) FROM j WHERE max_temp_in_C IS NULL GROUP BY 1, 2
+SELECT 'max_temp_C', max_temp_C, count(*) FROM raw_readings WHERE ({_tenths_sql('max_temp_C')}) IS NULL GROUP BY 1, 2
 UNION ALL
-SELECT 'min_temp_C', min_temp_C, count(*) FROM j WHERE min_temp_in_C IS NULL GROUP BY 1, 2
+SELECT 'min_temp_C', min_temp_C, count(*) FROM raw_readings WHERE ({_tenths_sql('min_temp_C')}) IS NULL GROUP BY 1, 2
 UNION ALL
-SELECT 'precipitation_MM', precipitation_MM, count(*) FROM j WHERE precipitation_CM IS NULL GROUP BY 1, 2
+SELECT 'precipitation_MM', precipitation_MM, count(*) FROM raw_readings
+WHERE ({_tenths_sql('precipitation_MM')}) IS NULL GROUP BY 1, 2
 """
 
 DUPLICATE_KEY_REPORT_SQL = f"""
