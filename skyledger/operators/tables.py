@@ -99,6 +99,7 @@ def append_daily(
     extra: tuple[str, ...] = (),
     schema: StructType = DAILY_SCHEMA,
     order: tuple[str, ...] = DAILY_ORDER,
+    carry: tuple[str, ...] = (),
 ) -> LoadReport:
     """Append cleaned rows to the daily table, never storing a key twice.
 
@@ -113,6 +114,8 @@ def append_daily(
     ``extra`` names additional columns of ``cleaned`` stored after the
     standard ones and before ``year``; ``schema`` is then the table's schema.
     ``order`` sets the order new ids follow (station then date by default).
+    ``carry`` keeps columns (such as ``landed_at``) available to ``first``
+    without storing them.
     """
     if on_conflict not in ("skip", "error"):
         raise ValueError("on_conflict must be 'skip' or 'error'")
@@ -122,8 +125,8 @@ def append_daily(
     if rejects_path is not None:
         write_rejects(rejected, rejects_path)
         n_rejected = rejected.count()
-    best = keep_lowest_reading(accepted.select(*CLEAN_COLUMNS, *extra), first=first)
-    best = best.withColumn("year", F.year("temperature_recorded_date"))
+    best = keep_lowest_reading(accepted.select(*CLEAN_COLUMNS, *extra, *carry), first=first)
+    best = best.withColumn("year", F.year("temperature_recorded_date")).drop(*carry)
     stored = spark.read.schema(schema).parquet(path)
     # Joining on (year, w_key) lets dynamic partition pruning skip year
     # folders the batch does not touch.
