@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import requests as RQ
 from skyledger.plans.inputs import table
 from skyledger.plans.stored import stored_daily, stored_yearly
+from skyledger.plans.tables import STORED_DAILY_SQL, STORED_YEARLY_SQL
 
 
 def api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +42,80 @@ def page_batch_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows every logged daily page request returns."""
     parsed = RQ.parse_api_requests(api_requests(spark, source_dir))
     return RQ.page_batch_daily(parsed, stored_daily(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+PARSE_API_REQUESTS_SQL = r"""
+WITH p AS (
+  SELECT request_id, method,
+         list_transform(string_split(path, '/'), lambda x: coalesce(try(url_decode(replace(x, '+', '%2B'))), x)) AS s
+  FROM api_requests),
+r AS (
+  SELECT request_id, method, s,
+         CASE WHEN NOT coalesce(len(s) >= 3 AND s[1] = '' AND s[2] = 'api' AND s[3] = 'weather', false) THEN NULL
+              WHEN len(s) = 5 AND s[4] = 'transf' AND s[5] = 'count' THEN 'daily_count'
+              WHEN len(s) = 5 AND s[4] = 'agg' AND s[5] = 'count' THEN 'yearly_count'
+              WHEN len(s) = 5 AND s[4] <> '' AND s[5] <> '' THEN 'daily_page'
+              WHEN len(s) = 6 AND s[4] = 'stats' AND s[5] <> '' AND s[6] <> '' THEN 'yearly_page'
+              WHEN len(s) = 6 AND s[4] = 'filter' AND s[5] <> '' AND s[6] <> '' THEN 'daily_lookup'
+              WHEN len(s) = 7 AND s[4] = 'stats' AND s[5] = 'filter' AND s[6] <> '' AND s[7] <> ''
+                   THEN 'yearly_lookup' END AS route
+  FROM p),
+b AS (
+  SELECT *, CASE route WHEN 'daily_page' THEN s[4] WHEN 'yearly_page' THEN s[5] END AS lo,
+            CASE route WHEN 'daily_page' THEN s[5] WHEN 'yearly_page' THEN s[6] END AS hi
+  FROM r)
+SELECT request_id, route,
+       coalesce(route IS NOT NULL AND method IN ('GET', 'HEAD')
+                AND (route NOT IN ('daily_page', 'yearly_page')
+                     OR (regexp_full_match(lo, '-?[0-9]+') AND regexp_full_match(hi, '-?[0-9]+'))), false) AS valid,
+       CASE WHEN regexp_full_match(lo, '-?[0-9]+') THEN TRY_CAST(lo AS BIGINT) END AS lower,
+       CASE WHEN regexp_full_match(hi, '-?[0-9]+') THEN TRY_CAST(hi AS BIGINT) END AS upper,
+       CASE route WHEN 'daily_lookup' THEN s[5] WHEN 'yearly_lookup' THEN s[7] END AS region,
+       CASE route WHEN 'daily_lookup' THEN s[6] END AS day,
+       CASE route WHEN 'yearly_lookup' THEN s[6] END AS year
+FROM b
+"""
+
+LOOKUP_BATCH_DAILY_SQL = f"""
+SELECT q.request_id, d.rowid, d.w_key, d.region, d.temperature_recorded_date, d.max_temp_in_C, d.min_temp_in_C,
+       d.precipitation_CM, d.file_name
+FROM ({PARSE_API_REQUESTS_SQL}) q JOIN ({STORED_DAILY_SQL}) d
+  ON q.route = 'daily_lookup' AND q.valid AND d.region = q.region
+ AND CAST(d.temperature_recorded_date AS VARCHAR) = q.day
+"""
+
+LOOKUP_BATCH_YEARLY_SQL = f"""
+SELECT q.request_id, y.rowid, y.w_key, y.region, y.avg_year, y.avg_max_temp, y.avg_min_temp, y.total_precip_cm
+FROM ({PARSE_API_REQUESTS_SQL}) q JOIN ({STORED_YEARLY_SQL}) y
+  ON q.route = 'yearly_lookup' AND q.valid AND y.region = q.region AND CAST(y.avg_year AS VARCHAR) = q.year
+"""
+
+PAGE_BATCH_DAILY_SQL = f"""
+SELECT request_id, rowid FROM (
+  SELECT q.request_id, d.rowid, row_number() OVER (PARTITION BY q.request_id ORDER BY d.rowid) AS k
+  FROM ({PARSE_API_REQUESTS_SQL}) q JOIN ({STORED_DAILY_SQL}) d
+    ON q.route = 'daily_page' AND q.valid AND d.rowid BETWEEN q.lower AND q.upper)
+WHERE k <= 100
+"""
+
+ANSWER_API_REQUESTS_SQL = f"""
+WITH q AS ({PARSE_API_REQUESTS_SQL}),
+nd AS (SELECT count(*) AS n FROM ({STORED_DAILY_SQL})),
+ny AS (SELECT count(*) AS n FROM ({STORED_YEARLY_SQL})),
+ld AS (SELECT request_id FROM ({LOOKUP_BATCH_DAILY_SQL})),
+ly AS (SELECT request_id FROM ({LOOKUP_BATCH_YEARLY_SQL}))
+SELECT q.request_id, q.route, q.valid,
+       CAST(CASE WHEN NOT q.valid THEN NULL
+            WHEN q.route = 'daily_page' THEN
+                 least(greatest(least(q.upper, (SELECT n FROM nd)) - greatest(q.lower, 1) + 1, 0), 100)
+            WHEN q.route = 'yearly_page' THEN
+                 least(greatest(least(q.upper, (SELECT n FROM ny)) - greatest(q.lower, 1) + 1, 0), 100)
+            WHEN q.route IN ('daily_count', 'yearly_count') THEN 1
+            WHEN q.route = 'daily_lookup' THEN (q.request_id IN (SELECT request_id FROM ld))::INT
+            WHEN q.route = 'yearly_lookup' THEN (q.request_id IN (SELECT request_id FROM ly))::INT
+       END AS BIGINT) AS n_rows
+FROM q
+"""

@@ -20,8 +20,8 @@ from skyledger.operators.keys import keep_lowest_reading, with_rowid
 from skyledger.operators.summary import yearly_from_daily
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
-from skyledger.plans.stored import stored_daily, stored_tables, stored_yearly
-from skyledger.schemas import DAILY_COLUMNS, DAILY_READ_COLUMNS, YEARLY_COLUMNS
+from skyledger.plans.stored import stored_daily, stored_yearly
+from skyledger.schemas import DAILY_READ_COLUMNS, YEARLY_COLUMNS
 
 
 def load_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,22 +150,44 @@ SELECT CAST(row_number() OVER (ORDER BY region COLLATE "C", temperature_recorded
 FROM best
 """
 
-STORED_YEARLY_SQL = f"""
-WITH d AS ({STORED_DAILY_SQL}),
+
+def yearly_table_sql(daily_sql: str, ids: bool = True) -> str:
+    """DuckDB SQL for the yearly table computed from a daily table's SQL."""
+    rowid = ('CAST(row_number() OVER (ORDER BY region COLLATE "C", avg_year) AS BIGINT) AS rowid, '
+             if ids else "")
+    return f"""
+WITH d AS ({daily_sql}),
 s AS (
   SELECT region, year AS avg_year, count(*) AS n,
          coalesce(sum(CAST(max_temp_in_C * 100 AS BIGINT)), 0) AS hi,
          coalesce(sum(CAST(min_temp_in_C * 100 AS BIGINT)), 0) AS lo,
          coalesce(sum(CAST(precipitation_CM * 100 AS BIGINT)), 0) AS wet
   FROM d GROUP BY 1, 2)
-SELECT CAST(row_number() OVER (ORDER BY region COLLATE "C", avg_year) AS BIGINT) AS rowid,
-       concat_ws('-', region, lpad(CAST(avg_year AS VARCHAR), 4, '0')) AS w_key, region, avg_year,
+SELECT {rowid}concat_ws('-', region, lpad(CAST(avg_year AS VARCHAR), 4, '0')) AS w_key, region, avg_year,
        CAST(CAST(sign(hi) * ((abs(hi) * 2 + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_max_temp,
        CAST(CAST(sign(lo) * ((abs(lo) * 2 + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_min_temp,
        CAST(CAST(wet AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS total_precip_cm
 FROM s
 """
 
+
+STORED_YEARLY_SQL = yearly_table_sql(STORED_DAILY_SQL)
+
+# Landings loaded in landed_at order: a key's row comes from its earliest
+# landing; ids follow (landing, station, date).
+INCREMENTAL_LANDING_LOAD_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_DAILY_SQL}) WHERE temperature_recorded_date IS NOT NULL AND region <> ''),
+best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY w_key ORDER BY landed_at, max_temp_in_C ASC NULLS LAST,
+           min_temp_in_C ASC NULLS LAST, precipitation_CM ASC NULLS LAST, file_name ASC NULLS LAST) AS rn
+    FROM c) WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY landed_at, region COLLATE "C", temperature_recorded_date) AS BIGINT) AS rowid,
+       w_key, region, temperature_recorded_date, max_temp_in_C, min_temp_in_C, precipitation_CM, file_name,
+       CAST(year(temperature_recorded_date) AS INTEGER) AS year, landed_at AS loaded_at
+FROM best
+"""
+
 _DAILY_READ = ", ".join(DAILY_READ_COLUMNS)
 _YEARLY_READ = ", ".join(YEARLY_COLUMNS)
 
