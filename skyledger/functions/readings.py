@@ -16,10 +16,10 @@ TENTHS_DIVISOR = 10             # measures arrive in tenths of a unit
 STATION_EXTENSION = ".txt"      # removed from a file name to give the station id
 COMPACT_DATE_FORMAT = "yyyyMMdd"
 
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+_WHITESPACE = " \t\n\r\f\u000b"  # the characters trimmed from both ends of a value
 _EIGHT_DIGITS = r"^[0-9]{8}$"
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_WHOLE_PART = r"^([+-]?[0-9]+)"
+# A plain decimal number; group 1 is its whole part (sign and digits).
+_DECIMAL_NUMBER = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITESPACE))
 
 
 def compact_date(c: Column | str) -> Column:
@@ -50,9 +50,9 @@ def whole_tenths(c: Column | str, sentinel: int = MISSING_SENTINEL) -> Column:
     and any spelling of the sentinel (``-9999``, ``  -9999``, ``-9999.0``)
     give NULL.
     """
-    t = strip_whitespace(c)
-    whole = F.regexp_extract(t, _WHOLE_PART, 1).try_cast("int")
-    return F.nullif(F.when(t.rlike(_DECIMAL_NUMBER), whole), F.lit(sentinel))
+    # regexp_extract gives "" when the text is not a number, and "" casts to NULL
+    whole = F.regexp_extract(strip_whitespace(c), _DECIMAL_NUMBER, 1).try_cast("int")
+    return F.nullif(whole, F.lit(sentinel))
 
 
 def scaled(tenths: Column | str, divisor: int = TENTHS_DIVISOR) -> Column:

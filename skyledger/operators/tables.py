@@ -14,6 +14,7 @@ stored maximum, so existing ids never move.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,9 +84,16 @@ def _write_daily(rows: DataFrame, path: str, columns: list[str], mode: str = "ap
      .write.mode(mode).partitionBy("year").parquet(path))
 
 
-def write_rejects(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows, each with its ``reason``, to a quarantine folder."""
-    rejected.select(*REJECT_COLUMNS).write.mode("append").parquet(path)
+def write_rejects(rejected: DataFrame, path: str) -> int:
+    """Quarantine rejected rows, each with its ``reason``; returns how many.
+
+    Each call writes its own ``load=<id>`` folder under ``path``, so the count
+    reads back only this load's (few) rows instead of recomputing the batch.
+    """
+    spark = rejected.sparkSession
+    folder = f"{path}/load={uuid.uuid4().hex}"
+    rejected.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder).count()
 
 
 def append_daily(
@@ -123,8 +131,7 @@ def append_daily(
     accepted, rejected = split_accepted(cleaned)
     n_rejected = 0
     if rejects_path is not None:
-        write_rejects(rejected, rejects_path)
-        n_rejected = rejected.count()
+        n_rejected = write_rejects(rejected, rejects_path)
     best = keep_lowest_reading(accepted.select(*CLEAN_COLUMNS, *extra, *carry), first=first)
     best = best.withColumn("year", F.year("temperature_recorded_date")).drop(*carry)
     stored = spark.read.schema(schema).parquet(path)
