@@ -43,16 +43,17 @@ def clean_daily_readings(
     )
 
 
-def reject_reason() -> Column:
-    """Why a cleaned row cannot be stored, or NULL when it can.
+def reject_reason(require_station: bool = True) -> Column:
+    """Why a cleaned row is rejected, or NULL when it is accepted.
 
-    Measures may be NULL; only the date, station and key are required.
+    Measures may be NULL.  The date is always required; with
+    ``require_station`` the station (non-empty) and key are required too.
     """
-    return (
-        F.when(F.col("temperature_recorded_date").isNull(), F.lit("missing_date"))
-        .when(F.col("region").isNull() | (F.col("region") == "") | F.col("w_key").isNull(),
-              F.lit("missing_station"))
-    )
+    reason = F.when(F.col("temperature_recorded_date").isNull(), F.lit("missing_date"))
+    if require_station:
+        reason = reason.when(F.col("region").isNull() | (F.col("region") == "") | F.col("w_key").isNull(),
+                             F.lit("missing_station"))
+    return reason
 
 
 def required_columns(cleaned: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def required_columns(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(*CLEAN_COLUMNS, reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def split_accepted(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_accepted(cleaned: DataFrame, require_station: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``: rejected rows carry a ``reason`` column."""
-    flagged = cleaned.withColumn("reason", reject_reason())
+    flagged = cleaned.withColumn("reason", reject_reason(require_station))
     accepted = flagged.where(F.col("reason").isNull()).drop("reason")
     rejected = flagged.where(F.col("reason").isNotNull())
     return accepted, rejected

@@ -74,12 +74,14 @@ def _max_rowid(table: DataFrame) -> int:
 
 
 def _write_daily(rows: DataFrame, path: str, columns: list[str], mode: str = "append") -> None:
-    """Write rows partitioned by year, each task holding a contiguous range of
-    (year, station, date), so every year folder gets few, sorted files."""
-    spark = rows.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Write numbered rows partitioned by year, straight from their partitions.
+
+    The rows arrive range-partitioned by station and date (from the id
+    assignment), so each task's file in a year folder covers a contiguous
+    range of stations and Parquet min/max statistics prune lookups well,
+    with no further shuffle.
+    """
     (rows.select(*columns)
-     .repartitionByRange(n, "year", *DAILY_ORDER)
      .sortWithinPartitions("year", *DAILY_ORDER)
      .write.mode(mode).partitionBy("year").parquet(path))
 
@@ -111,7 +113,7 @@ def append_daily(
 ) -> LoadReport:
     """Append cleaned rows to the daily table, never storing a key twice.
 
-    Rows without a date (or station) are rejected and, when ``rejects_path``
+    Rows without a date are rejected and, when ``rejects_path``
     is given, quarantined there with a reason.  Of the rest one row per
     ``w_key`` is kept: the lowest (max, min, precipitation, file name), NULLs
     last, after any ``first`` order fields.  Keys already stored are skipped
@@ -127,27 +129,36 @@ def append_daily(
     """
     if on_conflict not in ("skip", "error"):
         raise ValueError("on_conflict must be 'skip' or 'error'")
-    create_daily_table(spark, path, schema)
-    accepted, rejected = split_accepted(cleaned)
+    # a stored row needs a date; its key is then always defined
+    accepted, rejected = split_accepted(cleaned, require_station=False)
     n_rejected = 0
     if rejects_path is not None:
         n_rejected = write_rejects(rejected, rejects_path)
     best = keep_lowest_reading(accepted.select(*CLEAN_COLUMNS, *extra, *carry), first=first)
     best = best.withColumn("year", F.year("temperature_recorded_date")).drop(*carry)
-    stored = spark.read.schema(schema).parquet(path)
-    # Joining on (year, w_key) lets dynamic partition pruning skip year
-    # folders the batch does not touch.
-    stored_keys = stored.select("year", "w_key")
-    flagged = best.join(stored_keys.withColumn("_stored", F.lit(True)), ["year", "w_key"], "left")
-    flagged = flagged.checkpoint(eager=True)
-    skipped = flagged.where(F.col("_stored")).count()
-    if skipped and on_conflict == "error":
-        raise KeyConflictError(f"{skipped} batch keys are already stored in {path}")
-    new = flagged.where(F.col("_stored").isNull()).drop("_stored")
-    numbered = with_rowid(new, order, start=_max_rowid(stored) + 1).checkpoint(eager=True)
+    if path_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path)
+        # Joining on (year, w_key) lets dynamic partition pruning skip year
+        # folders the batch does not touch.
+        stored_keys = stored.select("year", "w_key")
+        flagged = best.join(stored_keys.withColumn("_stored", F.lit(True)), ["year", "w_key"], "left")
+        flagged = flagged.checkpoint(eager=True)
+        skipped = flagged.where(F.col("_stored")).count()
+        if skipped and on_conflict == "error":
+            raise KeyConflictError(f"{skipped} batch keys are already stored in {path}")
+        new = flagged.where(F.col("_stored").isNull()).drop("_stored")
+        start = _max_rowid(stored) + 1
+    else:
+        # nothing stored yet: every batch key is new and ids start at 1
+        new, skipped, start = best, 0, 1
+    # with_rowid pins its range-sorted input, so counting and writing the
+    # numbered rows re-read that checkpoint instead of recomputing the batch
+    numbered = with_rowid(new, order, start=start)
     added = numbered.count()
     if added:
         _write_daily(numbered, path, [*DAILY_COLUMNS[:-1], *extra, "year"])
+    else:
+        create_daily_table(spark, path, schema)
     return LoadReport(added=added, skipped=skipped, rejected=n_rejected)
 
 
@@ -156,14 +167,17 @@ def load_daily(spark: SparkSession, path: str, cleaned: DataFrame, *, rejects_pa
     return append_daily(spark, path, cleaned, rejects_path=rejects_path)
 
 
-def replace_yearly(spark: SparkSession, path: str, yearly: DataFrame) -> None:
+def replace_yearly(spark: SparkSession, path: str, yearly: DataFrame, reads_target: bool = True) -> None:
     """Overwrite the yearly table at ``path`` with ``yearly`` (ids included).
 
-    The rows are checkpointed first, so overwriting the folder is safe even
-    when ``yearly`` was computed from the table being replaced.
+    When ``yearly`` was computed from the table being replaced
+    (``reads_target``), the rows are checkpointed first so the overwrite
+    never deletes files its own input still needs.
     """
-    pinned = yearly.select(*YEARLY_COLUMNS).checkpoint(eager=True)
-    pinned.write.mode("overwrite").parquet(path)
+    rows = yearly.select(*YEARLY_COLUMNS)
+    if reads_target:
+        rows = rows.checkpoint(eager=True)
+    rows.write.mode("overwrite").parquet(path)
 
 
 def load_yearly(spark: SparkSession, daily_path: str, yearly_path: str) -> int:
@@ -175,7 +189,7 @@ def load_yearly(spark: SparkSession, daily_path: str, yearly_path: str) -> int:
     create_yearly_table(spark, yearly_path)
     summary = yearly_from_daily(read_daily(spark, daily_path))
     numbered = with_rowid(summary, YEARLY_ORDER, start=1)
-    replace_yearly(spark, yearly_path, numbered)
+    replace_yearly(spark, yearly_path, numbered, reads_target=False)
     return read_yearly(spark, yearly_path).count()
 
 

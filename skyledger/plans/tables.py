@@ -40,7 +40,7 @@ def assign_rowid_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     Numbers the de-duplicated accepted rows directly (not the stored ids), so
     it exercises the numbering on its own.
     """
-    accepted, _ = split_accepted(cleaned_readings(spark, source_dir))
+    accepted, _ = split_accepted(cleaned_readings(spark, source_dir), require_station=False)
     keys = keep_lowest_reading(accepted).select("w_key", "region", "temperature_recorded_date")
     return with_rowid(keys, TB.DAILY_ORDER)
 
@@ -138,7 +138,7 @@ def incremental_landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # The stored daily table: dated rows, one per key (lowest readings, NULLs
 # last), ids in station then date order.
 STORED_DAILY_SQL = f"""
-WITH c AS (SELECT * FROM ({CLEAN_DAILY_SQL}) WHERE temperature_recorded_date IS NOT NULL AND region <> ''),
+WITH c AS (SELECT * FROM ({CLEAN_DAILY_SQL}) WHERE temperature_recorded_date IS NOT NULL),
 best AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY w_key ORDER BY max_temp_in_C ASC NULLS LAST,
@@ -176,7 +176,7 @@ STORED_YEARLY_SQL = yearly_table_sql(STORED_DAILY_SQL)
 # Landings loaded in landed_at order: a key's row comes from its earliest
 # landing; ids follow (landing, station, date).
 INCREMENTAL_LANDING_LOAD_SQL = f"""
-WITH c AS (SELECT * FROM ({CLEAN_DAILY_SQL}) WHERE temperature_recorded_date IS NOT NULL AND region <> ''),
+WITH c AS (SELECT * FROM ({CLEAN_DAILY_SQL}) WHERE temperature_recorded_date IS NOT NULL),
 best AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY w_key ORDER BY landed_at, max_temp_in_C ASC NULLS LAST,
