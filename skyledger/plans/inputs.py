@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.clean import clean_daily_readings
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     Input written as one large row group scans in one task; the cleaning
-    that follows is CPU-bound, so hash-repartitioning on ``keys`` to the
-    default parallelism pays for itself (hashing, unlike round-robin, needs
-    no sort to stay deterministic when a task is retried).  Inputs with many
-    splits, the normal case for large tables, are left alone, so no extra
-    shuffle happens at scale.
+    that follows is CPU-bound, so a round-robin repartition to the default
+    parallelism pays for itself.  Round-robin (unlike hashing on columns)
+    also splits a group of identical copies that holds much of the data.
+    Spark sorts rows before a round-robin repartition, so a retried task
+    sends every row to the same place.  Inputs with many splits, the normal
+    case for large tables, are left alone: no extra shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,7 +35,7 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def raw_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed raw rows: the four station fields as text, ``filename``, ``landed_at``."""
-    return spread(table(spark, source_dir, "raw_readings"), "filename", "date")
+    return spread(table(spark, source_dir, "raw_readings"))
 
 
 def cleaned_readings(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
