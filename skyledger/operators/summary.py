@@ -18,8 +18,8 @@ from skyledger.schemas import SUMMARY_COLUMNS
 _MISSING_MODES = ("zero", "skip")
 
 
-def _sums(df: DataFrame, year_col) -> DataFrame:
-    return df.groupBy(F.col("region"), year_col.alias("avg_year")).agg(
+def _sums(df: DataFrame, *keys) -> DataFrame:
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(R.hundredths("max_temp_in_C")).alias("_hi"),
         F.count("max_temp_in_C").alias("_n_hi"),
@@ -58,7 +58,7 @@ def yearly_summary(cleaned: DataFrame, missing: str = "zero") -> DataFrame:
     station's group with a NULL ``avg_year``.  Columns:
     ``region, w_key, avg_year, avg_max_temp, avg_min_temp, total_precip_cm``.
     """
-    return _finish(_sums(cleaned, F.year("temperature_recorded_date")), missing)
+    return _finish(_sums(cleaned, F.col("region"), F.year("temperature_recorded_date").alias("avg_year")), missing)
 
 
 def yearly_from_daily(daily: DataFrame, missing: str = "zero") -> DataFrame:
@@ -67,4 +67,21 @@ def yearly_from_daily(daily: DataFrame, missing: str = "zero") -> DataFrame:
     Using the stored partition column lets Spark prune year folders when the
     caller filters or semi-joins on ``year``.
     """
-    return _finish(_sums(daily, F.col("year")), missing).select(*SUMMARY_COLUMNS)
+    return _finish(_sums(daily, F.col("region"), F.col("year").alias("avg_year")), missing).select(*SUMMARY_COLUMNS)
+
+
+def monthly_from_daily(daily: DataFrame, missing: str = "zero") -> DataFrame:
+    """Per station, year and month of stored daily rows: days, means and total rain.
+
+    The same conventions as the yearly rollup (missing readings count as zero
+    by default, exact half-away-from-zero rounding), at month grain.
+    """
+    if missing not in _MISSING_MODES:
+        raise ValueError(f"missing must be one of {_MISSING_MODES}, not {missing!r}")
+    sums = _sums(daily, F.col("region"), F.col("year"), F.month("temperature_recorded_date").alias("month"))
+    return sums.select(
+        "region", "year", "month", F.col("_n").alias("n_days"),
+        _mean("_hi", "_n", "_n_hi", missing).alias("avg_max_temp"),
+        _mean("_lo", "_n", "_n_lo", missing).alias("avg_min_temp"),
+        R.hundredths_to_decimal(F.coalesce(F.col("_wet"), F.lit(0))).alias("total_precip_cm"),
+    )

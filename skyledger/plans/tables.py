@@ -17,7 +17,7 @@ from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import split_accepted
 from skyledger.operators.keys import keep_lowest_reading, with_rowid
-from skyledger.operators.summary import yearly_from_daily
+from skyledger.operators.summary import monthly_from_daily, yearly_from_daily
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
 from skyledger.plans.stored import stored_daily, stored_yearly
@@ -113,6 +113,16 @@ def daily_yearly_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return QY.daily_yearly_consistency(yearly_summary(spark, source_dir), stored_yearly(spark, source_dir))
 
 
+def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored station, year and month: days, zero-filled mean high and low, total rain."""
+    return monthly_from_daily(stored_daily(spark, source_dir))
+
+
+def station_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing days inside each stored station's date range."""
+    return QY.station_gap_report(stored_daily(spark, source_dir))
+
+
 def json_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored yearly row as a JSON object keyed by column name, NULLs kept."""
     yearly = stored_yearly(spark, source_dir)
@@ -237,3 +247,28 @@ WHERE r.w_key IS NULL OR s.w_key IS NULL
    OR r.avg_min_temp IS DISTINCT FROM s.avg_min_temp
    OR r.total_precip_cm IS DISTINCT FROM s.total_precip_cm
 """
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH d AS ({STORED_DAILY_SQL}),
+s AS (
+  SELECT region, year, CAST(month(temperature_recorded_date) AS INTEGER) AS month, count(*) AS n,
+         coalesce(sum(CAST(max_temp_in_C * 100 AS BIGINT)), 0) AS hi,
+         coalesce(sum(CAST(min_temp_in_C * 100 AS BIGINT)), 0) AS lo,
+         coalesce(sum(CAST(precipitation_CM * 100 AS BIGINT)), 0) AS wet
+  FROM d GROUP BY 1, 2, 3)
+SELECT region, year, month, n AS n_days,
+       CAST(CAST(sign(hi) * ((abs(hi) * 2 + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_max_temp,
+       CAST(CAST(sign(lo) * ((abs(lo) * 2 + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_min_temp,
+       CAST(CAST(wet AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS total_precip_cm
+FROM s
+"""
+
+STATION_GAP_REPORT_SQL = f"""
+WITH d AS (
+  SELECT region, temperature_recorded_date AS day,
+         lag(temperature_recorded_date) OVER (PARTITION BY region ORDER BY temperature_recorded_date) AS prev
+  FROM ({STORED_DAILY_SQL}))
+SELECT region, CAST(prev + 1 AS DATE) AS gap_start, CAST(day - 1 AS DATE) AS gap_end,
+       CAST(day - prev - 1 AS INTEGER) AS missing_days
+FROM d WHERE day - prev > 1
+"""
