@@ -15,6 +15,17 @@ def api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return table(spark, source_dir, "api_requests")
 
 
+def parsed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parsed request log, pinned with a checkpoint.
+
+    Every route and parameter derives from the decoded path pieces; once
+    pinned, later filters on the route read plain columns instead of having
+    the decoding copied into each predicate, and the log is parsed once even
+    when several joins use it.
+    """
+    return RQ.parse_api_requests(api_requests(spark, source_dir)).checkpoint(eager=True)
+
+
 def parse_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged request's route, validity and typed parameters."""
     return RQ.parse_api_requests(api_requests(spark, source_dir))
@@ -22,26 +33,23 @@ def parse_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def answer_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """One outcome per logged request: route, validity and rows returned."""
-    parsed = RQ.parse_api_requests(api_requests(spark, source_dir))
+    parsed = parsed_requests(spark, source_dir)
     return RQ.answer_api_requests(parsed, stored_daily(spark, source_dir), stored_yearly(spark, source_dir))
 
 
 def lookup_batch_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """All logged daily lookups answered at once."""
-    parsed = RQ.parse_api_requests(api_requests(spark, source_dir))
-    return RQ.lookup_batch_daily(parsed, stored_daily(spark, source_dir))
+    return RQ.lookup_batch_daily(parsed_requests(spark, source_dir), stored_daily(spark, source_dir))
 
 
 def lookup_batch_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     """All logged yearly lookups answered at once."""
-    parsed = RQ.parse_api_requests(api_requests(spark, source_dir))
-    return RQ.lookup_batch_yearly(parsed, stored_yearly(spark, source_dir))
+    return RQ.lookup_batch_yearly(parsed_requests(spark, source_dir), stored_yearly(spark, source_dir))
 
 
 def page_batch_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows every logged daily page request returns."""
-    parsed = RQ.parse_api_requests(api_requests(spark, source_dir))
-    return RQ.page_batch_daily(parsed, stored_daily(spark, source_dir))
+    return RQ.page_batch_daily(parsed_requests(spark, source_dir), stored_daily(spark, source_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
