@@ -58,6 +58,26 @@ def create_yearly_table(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], YEARLY_SCHEMA).write.parquet(path)
 
 
+def register_tables(spark: SparkSession, daily_path: str, yearly_path: str,
+                    daily_name: str = "weather_transformed", yearly_name: str = "weather_aggregate") -> None:
+    """Register the stored tables in the session catalog for SQL users.
+
+    Both become external Parquet tables over their folders; the daily
+    table's year partitions are discovered so ``WHERE year = ...`` prunes.
+    """
+    def ddl(schema: StructType) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+    def location(path: str) -> str:
+        return path.replace("\\", "\\\\").replace("'", "\\'")
+
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{daily_name}` ({ddl(DAILY_SCHEMA)}) USING parquet "
+              f"PARTITIONED BY (year) LOCATION '{location(daily_path)}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{yearly_name}` ({ddl(YEARLY_SCHEMA)}) USING parquet "
+              f"LOCATION '{location(yearly_path)}'")
+    spark.catalog.recoverPartitions(daily_name)
+
+
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """The stored daily table, columns as stored (``year`` last)."""
     return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)

@@ -75,3 +75,15 @@ def test_cleaning_stays_in_the_jvm_and_rollup_shuffles_once(spark):
     assert summary.count("hashpartitioning(region#") == 1
     assert summary.count("ENSURE_REQUIREMENTS") == 1
     assert "partial_sum" in summary and "partial_count" in summary
+
+
+def test_stored_tables_register_for_sql(spark):
+    from skyledger.plans.stored import stored_tables
+
+    built = stored_tables(spark, source("sf0.001"))
+    TB.register_tables(spark, built.daily_path, built.yearly_path, "daily_t", "yearly_t")
+    n = spark.sql("SELECT count(*) FROM daily_t").first()[0]
+    assert n == stored_daily(spark, source("sf0.001")).count()
+    one_year = spark.sql("SELECT count(*) FROM daily_t WHERE year = 2000").first()[0]
+    assert one_year == stored_daily(spark, source("sf0.001")).where(F.col("year") == 2000).count()
+    assert spark.sql("SELECT count(*) FROM yearly_t").first()[0] == stored_yearly(spark, source("sf0.001")).count()
