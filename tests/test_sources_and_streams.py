@@ -124,8 +124,9 @@ def test_streams_end_where_the_batch_jobs_end(spark):
 def test_landing_windows_count_every_row_of_one_batch(spark):
     src = source("sf0.001")
     raw = raw_readings(spark, src)
-    expected = (raw.groupBy(F.window("landed_at", "1 day").alias("w"), "filename").count()
-                .select("w.start", "w.end", "filename", "count"))
+    region = F.replace(F.col("filename"), F.lit(".txt"), F.lit(""))
+    expected = (raw.groupBy(F.window("landed_at", "1 day").alias("w"), region.alias("region")).count()
+                .select("w.start", "w.end", "region", "count"))
     assert rows(ST.stream_landing_window_counts(spark, src).collect()) == rows(expected.collect())
 
 
