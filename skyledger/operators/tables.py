@@ -169,8 +169,9 @@ def append_daily(
         new = flagged.where(F.col("_stored").isNull()).drop("_stored")
         start = _max_rowid(stored) + 1
     else:
-        # nothing stored yet: every batch key is new and ids start at 1
-        new, skipped, start = best, 0, 1
+        # nothing stored yet: every batch key is new and ids start at 1; the
+        # batch is still pinned so the id sampling and shuffle read it once
+        new, skipped, start = best.checkpoint(eager=True), 0, 1
     # with_rowid pins its range-sorted input, so counting and writing the
     # numbered rows re-read that checkpoint instead of recomputing the batch
     numbered = with_rowid(new, order, start=start)

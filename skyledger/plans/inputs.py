@@ -17,15 +17,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     Input written as one large row group scans in one task; the cleaning
-    that follows is CPU-bound, so a round-robin repartition to the default
-    parallelism pays for itself.  Round-robin (unlike hashing on columns)
-    also splits a group of identical copies that holds much of the data.
-    Spark sorts rows before a round-robin repartition, so a retried task
-    sends every row to the same place.  Inputs with many splits, the normal
-    case for large tables, are left alone: no extra shuffle at scale.
+    that follows is CPU-bound, so hash-repartitioning to the default
+    parallelism pays for itself.  Hashing on every column spreads distinct
+    rows evenly and stays deterministic when a task is retried, with no sort
+    (a round-robin repartition sorts every row first).  Exact copies share a
+    task, where the map-side combine of the one-row-per-key step collapses
+    them at once.  Inputs with many splits, the normal case for large
+    tables, are left alone: no extra shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *df.columns) if df.rdd.getNumPartitions() < cores else df
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -46,7 +46,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, checked through Spark's own file listing."""
+    """True when ``path`` exists.
+
+    Asks the path's Hadoop file system directly (one metadata call, however
+    many files a table holds).  Sessions without a JVM gateway fall back to
+    letting a reader resolve the path.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
     try:
         spark.read.format("text").load(path)
         return True

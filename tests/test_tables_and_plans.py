@@ -87,3 +87,21 @@ def test_stored_tables_register_for_sql(spark):
     one_year = spark.sql("SELECT count(*) FROM daily_t WHERE year = 2000").first()[0]
     assert one_year == stored_daily(spark, source("sf0.001")).where(F.col("year") == 2000).count()
     assert spark.sql("SELECT count(*) FROM yearly_t").first()[0] == stored_yearly(spark, source("sf0.001")).count()
+
+
+def test_one_row_per_key_combines_before_the_shuffle(spark):
+    from skyledger.operators.keys import keep_lowest_reading
+
+    # one key holds a third of the rows: made-up copies of a single day
+    hot = [("1990-01-01-USC1", "USC1", "1990-01-01", str(v % 7), "1", "0", "USC1.txt") for v in range(300)]
+    rest = [(f"1990-01-{d:02d}-USC2", "USC2", f"1990-01-{d:02d}", "5", None, "0", "USC2.txt")
+            for d in range(1, 29)] * 20
+    df = spark.createDataFrame(hot + rest, "w_key string, region string, d string, mx string, mn string, pr string, "
+                               "file_name string").select(
+        "w_key", "region", F.to_date("d").alias("temperature_recorded_date"),
+        F.col("mx").cast("decimal(18,2)").alias("max_temp_in_C"), F.col("mn").cast("decimal(18,2)").alias("min_temp_in_C"),
+        F.col("pr").cast("decimal(18,2)").alias("precipitation_CM"), "file_name")
+    best = keep_lowest_reading(df)
+    assert "partial_min" in plan_of(best)
+    got = {r.w_key: r.max_temp_in_C for r in best.collect()}
+    assert len(got) == 29 and str(got["1990-01-01-USC1"]) == "0.00"
