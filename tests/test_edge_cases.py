@@ -91,3 +91,11 @@ def test_request_routes(spark):
     parsed = {r.request_id: r for r in parse_api_requests(df).collect()}
     assert parsed[9].region == "USC1 "
     assert (parsed[2].lower, parsed[2].upper) == (1, 100)
+
+
+def test_shuffle_partitions_follow_the_shuffle_volume():
+    from skyledger.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    assert shuffle_partitions_for(300 * 1024**2, target_partition_mb=100, minimum=1) == 3
