@@ -55,15 +55,15 @@ def create_daily_table(spark: SparkSession, path: str, schema: StructType = DAIL
 def create_yearly_table(spark: SparkSession, path: str) -> None:
     """Create an empty yearly table at ``path`` unless one exists there."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], YEARLY_SCHEMA).write.parquet(path)
+        spark.createDataFrame([], YEARLY_SCHEMA).write.partitionBy("avg_year").parquet(path)
 
 
 def register_tables(spark: SparkSession, daily_path: str, yearly_path: str,
                     daily_name: str = "weather_transformed", yearly_name: str = "weather_aggregate") -> None:
     """Register the stored tables in the session catalog for SQL users.
 
-    Both become external Parquet tables over their folders; the daily
-    table's year partitions are discovered so ``WHERE year = ...`` prunes.
+    Both become external Parquet tables over their folders; their year
+    partitions are discovered so a filter on the year prunes folders.
     """
     def ddl(schema: StructType) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -74,8 +74,9 @@ def register_tables(spark: SparkSession, daily_path: str, yearly_path: str,
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{daily_name}` ({ddl(DAILY_SCHEMA)}) USING parquet "
               f"PARTITIONED BY (year) LOCATION '{location(daily_path)}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{yearly_name}` ({ddl(YEARLY_SCHEMA)}) USING parquet "
-              f"LOCATION '{location(yearly_path)}'")
+              f"PARTITIONED BY (avg_year) LOCATION '{location(yearly_path)}'")
     spark.catalog.recoverPartitions(daily_name)
+    spark.catalog.recoverPartitions(yearly_name)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -198,7 +199,22 @@ def replace_yearly(spark: SparkSession, path: str, yearly: DataFrame, reads_targ
     rows = yearly.select(*YEARLY_COLUMNS)
     if reads_target:
         rows = rows.checkpoint(eager=True)
-    rows.write.mode("overwrite").parquet(path)
+    _write_yearly(rows, path, "overwrite")
+
+
+def _write_yearly(rows: DataFrame, path: str, mode: str, only_present_years: bool = False) -> None:
+    """Write yearly rows partitioned by ``avg_year``.
+
+    ``only_present_years`` replaces just the year folders the rows hold
+    (dynamic partition overwrite) and leaves every other year untouched.
+    """
+    # one station-year per row makes a year's rows few (one per station), so
+    # gathering each year into one task gives one file per year folder
+    writer = (rows.select(*YEARLY_COLUMNS).repartition("avg_year").sortWithinPartitions("avg_year", "region")
+              .write.mode(mode).partitionBy("avg_year"))
+    if only_present_years:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def load_yearly(spark: SparkSession, daily_path: str, yearly_path: str) -> int:
@@ -233,7 +249,7 @@ def append_yearly(spark: SparkSession, path: str, summary: DataFrame) -> LoadRep
     numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1)
     added = numbered.count()
     if added:
-        numbered.select(*YEARLY_COLUMNS).write.mode("append").parquet(path)
+        _write_yearly(numbered, path, "append")
     return LoadReport(added=added, skipped=skipped, rejected=rejected)
 
 
@@ -245,8 +261,10 @@ def upsert_yearly(spark: SparkSession, daily_path: str, yearly_path: str, touche
     table (a semi-join on the partition column prunes the other years).
     Existing keys are updated in place and keep their ids; new keys get ids
     from the stored maximum plus one, in station then year order; all other
-    rows stay as they were.  Reports new keys as ``added`` and updated keys
-    as ``skipped``.
+    rows stay as they were.  Only the year folders of touched station-years
+    are rewritten (dynamic partition overwrite), so a batch that touches a
+    few years costs those years, not the whole table.  Reports new keys as
+    ``added`` and updated keys as ``skipped``.
     """
     create_yearly_table(spark, yearly_path)
     stored = read_yearly(spark, yearly_path)
@@ -258,11 +276,14 @@ def upsert_yearly(spark: SparkSession, daily_path: str, yearly_path: str, touche
     updated = matched.where(F.col("rowid").isNotNull())
     new = matched.where(F.col("rowid").isNull()).drop("rowid")
     numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1)
-    untouched = stored.join(fresh.select("w_key"), "w_key", "left_anti")
+    years = touched.select(F.col("year").alias("avg_year")).distinct()
+    same_years = stored.join(years, "avg_year", "left_semi")
+    untouched = same_years.join(fresh.select("w_key"), "w_key", "left_anti")
     merged = (untouched.select(*YEARLY_COLUMNS)
               .unionByName(updated.select(*YEARLY_COLUMNS))
               .unionByName(numbered.select(*YEARLY_COLUMNS)))
     added = numbered.count()
     n_updated = updated.count()
-    replace_yearly(spark, yearly_path, merged)
+    # the merged rows read the year folders they replace, so pin them first
+    _write_yearly(merged.checkpoint(eager=True), yearly_path, "overwrite", only_present_years=True)
     return LoadReport(added=added, skipped=n_updated)
