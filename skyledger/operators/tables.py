@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.clean import split_accepted
-from skyledger.operators.keys import keep_lowest_reading, with_rowid
+from skyledger.operators.clean import reject_reason
+from skyledger.operators.keys import nulls_last, with_rowid
 from skyledger.operators.summary import yearly_from_daily
 from skyledger.schemas import (
-    CLEAN_COLUMNS, DAILY_COLUMNS, DAILY_SCHEMA, REJECT_COLUMNS, YEARLY_COLUMNS, YEARLY_SCHEMA,
+    CLEAN_COLUMNS, DAILY_COLUMNS, DAILY_SCHEMA, MEASURES, REJECT_COLUMNS, YEARLY_COLUMNS, YEARLY_SCHEMA,
 )
 from skyledger.workspace import path_exists
 
@@ -108,15 +108,17 @@ def _write_daily(rows: DataFrame, path: str, columns: list[str], mode: str = "ap
 
 
 def write_rejects(rejected: DataFrame, path: str) -> int:
-    """Quarantine rejected rows, each with its ``reason``; returns how many.
+    """Quarantine rejected rows, each with its ``reason``; returns how many rows.
 
-    Each call writes its own ``load=<id>`` folder under ``path``, so the count
-    reads back only this load's (few) rows instead of recomputing the batch.
+    A ``copies`` column (default 1) says how many identical rows one stored
+    row stands for.  Each call writes its own ``load=<id>`` folder under
+    ``path``, so the count reads back only this load's (few) rows.
     """
     spark = rejected.sparkSession
+    copies = F.col("copies") if "copies" in rejected.columns else F.lit(1).cast("long")
     folder = f"{path}/load={uuid.uuid4().hex}"
-    rejected.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder).count()
+    rejected.select(*REJECT_COLUMNS, copies.alias("copies")).write.mode("errorifexists").parquet(folder)
+    return int(spark.read.parquet(folder).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0])
 
 
 def append_daily(
@@ -134,13 +136,18 @@ def append_daily(
 ) -> LoadReport:
     """Append cleaned rows to the daily table, never storing a key twice.
 
-    Rows without a date are rejected and, when ``rejects_path``
-    is given, quarantined there with a reason.  Of the rest one row per
-    ``w_key`` is kept: the lowest (max, min, precipitation, file name), NULLs
-    last, after any ``first`` order fields.  Keys already stored are skipped
-    and stored rows never change.  New rows get ids from the stored maximum
-    plus one, in station then date order.  With ``on_conflict="error"`` a
-    batch holding any stored key fails before anything is written.
+    Rows without a date are rejected and, when ``rejects_path`` is given,
+    quarantined there with a reason.  Of the rest one row per ``w_key`` is
+    kept: the lowest (max, min, precipitation, file name), NULLs last, after
+    any ``first`` order fields.  Keys already stored are skipped and stored
+    rows never change.  New rows get ids from the stored maximum plus one,
+    in station then date order.  With ``on_conflict="error"`` a batch
+    holding any stored key fails before anything is written.
+
+    The batch is read once: one aggregation groups accepted rows by key and
+    rejected rows by their whole content (identical rejects collapse into
+    one row with a copy count), both combined on the map side, and its
+    pinned result feeds the quarantine, the counts and the id assignment.
 
     ``extra`` names additional columns of ``cleaned`` stored after the
     standard ones and before ``year``; ``schema`` is then the table's schema.
@@ -151,28 +158,40 @@ def append_daily(
     if on_conflict not in ("skip", "error"):
         raise ValueError("on_conflict must be 'skip' or 'error'")
     # a stored row needs a date; its key is then always defined
-    accepted, rejected = split_accepted(cleaned, require_station=False)
-    n_rejected = 0
-    if rejects_path is not None:
-        n_rejected = write_rejects(rejected, rejects_path)
-    best = keep_lowest_reading(accepted.select(*CLEAN_COLUMNS, *extra, *carry), first=first)
-    best = best.withColumn("year", F.year("temperature_recorded_date")).drop(*carry)
-    if path_exists(spark, path):
+    staged = cleaned.withColumn("reason", reject_reason(require_station=False))
+    if rejects_path is None:
+        staged = staged.where(F.col("reason").isNull())
+    columns = [*CLEAN_COLUMNS, *extra, *carry, "reason"]
+    accepted_key = F.when(F.col("reason").isNull(), F.col("w_key"))
+    reject_key = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*CLEAN_COLUMNS)))
+    rank = F.struct(
+        F.struct(*first, *nulls_last(*MEASURES, "file_name")).alias("o"),
+        F.struct(*columns).alias("p"))
+    picked = (staged.select(*columns, accepted_key.alias("_key"), reject_key.alias("_reject"))
+              .groupBy("_key", "_reject")
+              .agg(F.min(rank).alias("_b"), F.count(F.lit(1)).alias("copies"))
+              .select(*[F.col(f"_b.p.{c}").alias(c) for c in columns], "copies")
+              .withColumn("year", F.year("temperature_recorded_date"))
+              .drop(*carry))
+    exists = path_exists(spark, path)
+    if exists:
         stored = spark.read.schema(schema).parquet(path)
         # Joining on (year, w_key) lets dynamic partition pruning skip year
-        # folders the batch does not touch.
-        stored_keys = stored.select("year", "w_key")
-        flagged = best.join(stored_keys.withColumn("_stored", F.lit(True)), ["year", "w_key"], "left")
-        flagged = flagged.checkpoint(eager=True)
-        skipped = flagged.where(F.col("_stored")).count()
-        if skipped and on_conflict == "error":
-            raise KeyConflictError(f"{skipped} batch keys are already stored in {path}")
-        new = flagged.where(F.col("_stored").isNull()).drop("_stored")
-        start = _max_rowid(stored) + 1
+        # folders the batch does not touch; rejects (no year) never match.
+        stored_keys = stored.select("year", "w_key").withColumn("_stored", F.lit(True))
+        picked = picked.join(stored_keys, ["year", "w_key"], "left")
     else:
-        # nothing stored yet: every batch key is new and ids start at 1; the
-        # batch is still pinned so the id sampling and shuffle read it once
-        new, skipped, start = best.checkpoint(eager=True), 0, 1
+        picked = picked.withColumn("_stored", F.lit(None).cast("boolean"))
+    pinned = picked.checkpoint(eager=True)
+    best = pinned.where(F.col("reason").isNull()).drop("reason", "copies")
+    skipped = best.where(F.col("_stored")).count() if exists else 0
+    if skipped and on_conflict == "error":
+        raise KeyConflictError(f"{skipped} batch keys are already stored in {path}")
+    n_rejected = 0
+    if rejects_path is not None:
+        n_rejected = write_rejects(pinned.where(F.col("reason").isNotNull()), rejects_path)
+    new = best.where(F.col("_stored").isNull()).drop("_stored")
+    start = _max_rowid(stored) + 1 if exists else 1
     # with_rowid pins its range-sorted input, so counting and writing the
     # numbered rows re-read that checkpoint instead of recomputing the batch
     numbered = with_rowid(new, order, start=start)
