@@ -5,7 +5,8 @@
   broadcast joins chosen only after a side is measured small, and
   splitting of skewed join partitions;
 * shuffle partitions sized from the expected shuffle volume, so each
-  reducer handles roughly ``target_partition_mb`` and spills rarely.
+  reducer handles roughly ``target_partition_mb`` and spills rarely;
+* checkpoint files removed once the DataFrames pinned by them are gone.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def build_session(app_name: str = "skyledger", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024)))
+               .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_bytes:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(shuffle_bytes)))
     spark = builder.getOrCreate()
