@@ -3,7 +3,9 @@
 Anchors are read with the standard library's HTML parser inside
 ``mapInPandas``: each task parses its own pages (Arrow batches in and out),
 so the parser is a per-row helper and the grouping and de-duplication that
-follow are ordinary Spark aggregations.
+follow are ordinary Spark aggregations.  Arrow caps each batch handed to
+the parser by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+default) as well as by row count, so large pages never pile up in memory.
 """
 
 from __future__ import annotations
