@@ -42,6 +42,23 @@ def keep_lowest_reading(df: DataFrame, key: Sequence[str] = ("w_key",), first: S
     return keep_lowest(df, list(key), [*first, *nulls_last(*MEASURES, "file_name")])
 
 
+ROWS_PER_ID_PARTITION = 2_000_000  # most rows one numbering task sorts and pins
+MIN_ROWS_PER_CORE = 50_000         # below this, spreading over every core does not pay
+
+
+def id_partitions(spark, rows: int, per_partition: int = ROWS_PER_ID_PARTITION) -> int:
+    """Partitions for numbering ``rows`` rows.
+
+    About ``per_partition`` rows each, but every core gets a share once
+    there are enough rows, and a small batch stays in one task instead of
+    hundreds of near-empty ones.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    by_size = -(-rows // per_partition)
+    by_cores = min(cores, -(-rows // MIN_ROWS_PER_CORE))
+    return max(1, by_size, by_cores)
+
+
 def with_rowid(
     df: DataFrame,
     order_by: Sequence[str],
@@ -57,6 +74,8 @@ def with_rowid(
     partition) gives its starting offset, and a row's id is that offset plus
     its position inside the partition.  ``order_by`` must be unique per row.
     The checkpoint keeps the numbering stable if executors are lost later.
+    ``num_partitions`` defaults to the session's shuffle partitions; callers
+    that know the row count pass ``id_partitions(spark, rows)``.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.clean import reject_reason
-from skyledger.operators.keys import nulls_last, with_rowid
+from skyledger.operators.keys import id_partitions, nulls_last, with_rowid
 from skyledger.operators.summary import yearly_from_daily
 from skyledger.schemas import (
     CLEAN_COLUMNS, DAILY_COLUMNS, DAILY_SCHEMA, MEASURES, REJECT_COLUMNS, YEARLY_COLUMNS, YEARLY_SCHEMA,
@@ -192,10 +192,10 @@ def append_daily(
         n_rejected = write_rejects(pinned.where(F.col("reason").isNotNull()), rejects_path)
     new = best.where(F.col("_stored").isNull()).drop("_stored")
     start = _max_rowid(stored) + 1 if exists else 1
-    # with_rowid pins its range-sorted input, so counting and writing the
-    # numbered rows re-read that checkpoint instead of recomputing the batch
-    numbered = with_rowid(new, order, start=start)
-    added = numbered.count()
+    # counting the pinned rows is cheap and sizes the numbering tasks; with_rowid
+    # pins its range-sorted rows too, so the write re-reads that checkpoint
+    added = new.count()
+    numbered = with_rowid(new, order, start=start, num_partitions=id_partitions(spark, added))
     if added:
         _write_daily(numbered, path, [*DAILY_COLUMNS[:-1], *extra, "year"])
     else:
@@ -243,8 +243,8 @@ def load_yearly(spark: SparkSession, daily_path: str, yearly_path: str) -> int:
     Returns M.
     """
     create_yearly_table(spark, yearly_path)
-    summary = yearly_from_daily(read_daily(spark, daily_path))
-    numbered = with_rowid(summary, YEARLY_ORDER, start=1)
+    summary = yearly_from_daily(read_daily(spark, daily_path)).checkpoint(eager=True)
+    numbered = with_rowid(summary, YEARLY_ORDER, start=1, num_partitions=id_partitions(spark, summary.count()))
     replace_yearly(spark, yearly_path, numbered, reads_target=False)
     return read_yearly(spark, yearly_path).count()
 
@@ -265,8 +265,8 @@ def append_yearly(spark: SparkSession, path: str, summary: DataFrame) -> LoadRep
     flagged = flagged.checkpoint(eager=True)
     skipped = flagged.where(F.col("_stored")).count()
     new = flagged.where(F.col("_stored").isNull()).drop("_stored")
-    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1)
-    added = numbered.count()
+    added = new.count()
+    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1, num_partitions=id_partitions(spark, added))
     if added:
         _write_yearly(numbered, path, "append")
     return LoadReport(added=added, skipped=skipped, rejected=rejected)
@@ -294,7 +294,7 @@ def upsert_yearly(spark: SparkSession, daily_path: str, yearly_path: str, touche
     matched = fresh.join(ids, "w_key", "left").checkpoint(eager=True)
     updated = matched.where(F.col("rowid").isNotNull())
     new = matched.where(F.col("rowid").isNull()).drop("rowid")
-    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1)
+    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1, num_partitions=id_partitions(spark, new.count()))
     years = touched.select(F.col("year").alias("avg_year")).distinct()
     same_years = stored.join(years, "avg_year", "left_semi")
     untouched = same_years.join(fresh.select("w_key"), "w_key", "left_anti")

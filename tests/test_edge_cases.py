@@ -99,3 +99,13 @@ def test_shuffle_partitions_follow_the_shuffle_volume():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 409600
     assert shuffle_partitions_for(300 * 1024**2, target_partition_mb=100, minimum=1) == 3
+
+
+def test_numbering_partitions_follow_the_batch_size(spark):
+    from skyledger.operators.keys import id_partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    assert id_partitions(spark, 0) == 1
+    assert id_partitions(spark, 10_000) == 1
+    assert id_partitions(spark, 10**6) == min(cores, 20)
+    assert id_partitions(spark, 10**12) == 500_000
