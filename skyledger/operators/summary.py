@@ -26,6 +26,7 @@ def _sums(df: DataFrame, *keys) -> DataFrame:
         F.sum(R.hundredths("min_temp_in_C")).alias("_lo"),
         F.count("min_temp_in_C").alias("_n_lo"),
         F.sum(R.hundredths("precipitation_CM")).alias("_wet"),
+        F.count("precipitation_CM").alias("_n_wet"),
     )
 
 
@@ -85,3 +86,24 @@ def monthly_from_daily(daily: DataFrame, missing: str = "zero") -> DataFrame:
         _mean("_lo", "_n", "_n_lo", missing).alias("avg_min_temp"),
         R.hundredths_to_decimal(F.coalesce(F.col("_wet"), F.lit(0))).alias("total_precip_cm"),
     )
+
+
+def normals_from_daily(daily: DataFrame) -> DataFrame:
+    """Per station and calendar day (month, day of month), over all stored years.
+
+    A normal is the mean of the readings present on that calendar day, so a
+    missing reading is left out rather than counted as zero; a day with no
+    reading of a measure in any year has a NULL normal for it.  ``n_days``
+    counts the stored rows (one per year) behind each normal.  Calendar days
+    rather than days of the year keep 1 March apart from 29 February in leap
+    years.  A station has at most 366 groups, and the sums combine on the map
+    side, so even a station holding most rows shuffles only partial sums.
+    """
+    day = F.col("temperature_recorded_date")
+    sums = _sums(daily, F.col("region"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
+    return sums.select(
+        "region", "month", "day", F.col("_n").alias("n_days"),
+        _mean("_hi", "_n", "_n_hi", "skip").alias("normal_max_temp"),
+        _mean("_lo", "_n", "_n_lo", "skip").alias("normal_min_temp"),
+        _mean("_wet", "_n", "_n_wet", "skip").alias("normal_precip_cm"),
+    )

@@ -17,7 +17,7 @@ from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import split_accepted
 from skyledger.operators.keys import keep_lowest_reading, with_rowid
-from skyledger.operators.summary import monthly_from_daily, yearly_from_daily
+from skyledger.operators.summary import monthly_from_daily, normals_from_daily, yearly_from_daily
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
 from skyledger.plans.stored import stored_daily, stored_yearly
@@ -118,6 +118,11 @@ def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_from_daily(stored_daily(spark, source_dir))
 
 
+def station_normals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored station and calendar day: mean high, low and rain over all stored years."""
+    return normals_from_daily(stored_daily(spark, source_dir))
+
+
 def station_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of missing days inside each stored station's date range."""
     return QY.station_gap_report(stored_daily(spark, source_dir))
@@ -263,6 +268,25 @@ SELECT region, year, month, n AS n_days,
 FROM s
 """
 
+STATION_NORMALS_SQL = f"""
+WITH d AS ({STORED_DAILY_SQL}),
+s AS (
+  SELECT region, CAST(month(temperature_recorded_date) AS INTEGER) AS month,
+         CAST(day(temperature_recorded_date) AS INTEGER) AS day, count(*) AS n,
+         sum(CAST(max_temp_in_C * 100 AS BIGINT)) AS hi, count(max_temp_in_C) AS n_hi,
+         sum(CAST(min_temp_in_C * 100 AS BIGINT)) AS lo, count(min_temp_in_C) AS n_lo,
+         sum(CAST(precipitation_CM * 100 AS BIGINT)) AS wet, count(precipitation_CM) AS n_wet
+  FROM d GROUP BY 1, 2, 3)
+SELECT region, month, day, n AS n_days,
+       CASE WHEN n_hi > 0 THEN CAST(CAST(sign(hi) * ((abs(hi) * 2 + n_hi) // (2 * n_hi)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(18,2)) END AS normal_max_temp,
+       CASE WHEN n_lo > 0 THEN CAST(CAST(sign(lo) * ((abs(lo) * 2 + n_lo) // (2 * n_lo)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(18,2)) END AS normal_min_temp,
+       CASE WHEN n_wet > 0 THEN CAST(CAST(sign(wet) * ((abs(wet) * 2 + n_wet) // (2 * n_wet)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(18,2)) END AS normal_precip_cm
+FROM s
+"""
+
 STATION_GAP_REPORT_SQL = f"""
 WITH d AS (
   SELECT region, temperature_recorded_date AS day,

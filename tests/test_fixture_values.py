@@ -14,7 +14,7 @@ import pytest
 from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import clean_daily_readings
-from skyledger.operators.summary import yearly_summary
+from skyledger.operators.summary import normals_from_daily, yearly_summary
 from skyledger.schemas import RAW_SCHEMA
 
 FOURTEEN = [
@@ -61,6 +61,26 @@ def test_skip_missing_yearly_summary(raw):
     assert got["USC00336196-1986"][0] == D("15.00")
 
 
+def test_station_normals_skip_missing_readings_and_keep_leap_days(spark):
+    rows = [
+        ("S1", dt.date(2020, 2, 29), D("10.00"), D("-1.05"), None),
+        ("S1", dt.date(2024, 2, 29), D("11.00"), D("-1.00"), D("0.30")),
+        ("S1", dt.date(2021, 3, 1), None, None, None),
+        ("S1", dt.date(2022, 3, 1), D("5.01"), D("0.00"), D("0.00")),
+        ("S1", dt.date(2023, 3, 1), D("5.00"), None, D("1.00")),
+        ("S2", dt.date(2021, 3, 1), None, None, None),
+    ]
+    daily = spark.createDataFrame(rows, "region string, temperature_recorded_date date, max_temp_in_C decimal(18,2), "
+                                        "min_temp_in_C decimal(18,2), precipitation_CM decimal(18,2)")
+    got = {(r.region, r.month, r.day): (r.n_days, r.normal_max_temp, r.normal_min_temp, r.normal_precip_cm)
+           for r in normals_from_daily(daily).collect()}
+    assert got == {
+        ("S1", 2, 29): (2, D("10.50"), D("-1.03"), D("0.30")),
+        ("S1", 3, 1): (3, D("5.01"), D("0.00"), D("0.50")),
+        ("S2", 3, 1): (1, None, None, None),
+    }
+
+
 def test_load_numbers_rows_in_station_then_date_order(spark, raw, scratch):
     path = f"{scratch}/daily"
     report = TB.load_daily(spark, path, clean_daily_readings(raw))
