@@ -107,3 +107,33 @@ def normals_from_daily(daily: DataFrame) -> DataFrame:
         _mean("_lo", "_n", "_n_lo", "skip").alias("normal_min_temp"),
         _mean("_wet", "_n", "_n_wet", "skip").alias("normal_precip_cm"),
     )
+
+
+def departures_from_normal(daily: DataFrame, normals: DataFrame | None = None) -> DataFrame:
+    """Each stored day beside its station's calendar-day normal and its distance from it.
+
+    ``normals`` defaults to ``normals_from_daily(daily)``.  The join key is
+    (station, month, day), NULL stations matching each other, so every stored
+    row keeps its place.  Each key holds one row per stored year on the daily
+    side and one row on the normals side, so no key can gather a skewed share
+    of rows; adaptive execution broadcasts the normals only when it measures
+    them under the broadcast threshold.  A departure is NULL where the day's
+    reading or the normal is missing.
+    """
+    normals = normals if normals is not None else normals_from_daily(daily)
+    day = F.col("temperature_recorded_date")
+    d = daily.withColumn("month", F.month(day)).withColumn("day", F.dayofmonth(day)).alias("d")
+    n = normals.alias("n")
+    on = ((F.col("d.region").eqNullSafe(F.col("n.region")))
+          & (F.col("d.month") == F.col("n.month")) & (F.col("d.day") == F.col("n.day")))
+
+    def departure(measure: str, normal: str):
+        return (F.col(f"d.{measure}") - F.col(f"n.{normal}")).cast("decimal(18,2)")
+
+    return d.join(n, on, "inner").select(
+        "d.rowid", "d.w_key", "d.region", "d.temperature_recorded_date",
+        "d.max_temp_in_C", "n.normal_max_temp", departure("max_temp_in_C", "normal_max_temp").alias("max_departure"),
+        "d.min_temp_in_C", "n.normal_min_temp", departure("min_temp_in_C", "normal_min_temp").alias("min_departure"),
+        "d.precipitation_CM", "n.normal_precip_cm",
+        departure("precipitation_CM", "normal_precip_cm").alias("precip_departure"),
+    )

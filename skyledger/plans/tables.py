@@ -17,7 +17,8 @@ from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import split_accepted
 from skyledger.operators.keys import keep_lowest_reading, with_rowid
-from skyledger.operators.summary import monthly_from_daily, normals_from_daily, yearly_from_daily
+from skyledger.operators.summary import (departures_from_normal as departures_op, monthly_from_daily,
+                                         normals_from_daily, yearly_from_daily)
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
 from skyledger.plans.stored import stored_daily, stored_yearly
@@ -123,6 +124,11 @@ def station_normals(spark: SparkSession, source_dir: str) -> DataFrame:
     return normals_from_daily(stored_daily(spark, source_dir))
 
 
+def departures_from_normal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored day beside its station's calendar-day normal, to list unusual days."""
+    return departures_op(stored_daily(spark, source_dir))
+
+
 def station_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of missing days inside each stored station's date range."""
     return QY.station_gap_report(stored_daily(spark, source_dir))
@@ -287,6 +293,18 @@ SELECT region, month, day, n AS n_days,
 FROM s
 """
 
+DEPARTURES_FROM_NORMAL_SQL = f"""
+WITH d AS ({STORED_DAILY_SQL}),
+n AS ({STATION_NORMALS_SQL})
+SELECT d.rowid, d.w_key, d.region, d.temperature_recorded_date,
+       d.max_temp_in_C, n.normal_max_temp, CAST(d.max_temp_in_C - n.normal_max_temp AS DECIMAL(18,2)) AS max_departure,
+       d.min_temp_in_C, n.normal_min_temp, CAST(d.min_temp_in_C - n.normal_min_temp AS DECIMAL(18,2)) AS min_departure,
+       d.precipitation_CM, n.normal_precip_cm,
+       CAST(d.precipitation_CM - n.normal_precip_cm AS DECIMAL(18,2)) AS precip_departure
+FROM d JOIN n ON d.region IS NOT DISTINCT FROM n.region
+             AND month(d.temperature_recorded_date) = n.month AND day(d.temperature_recorded_date) = n.day
+"""
+
 STATION_GAP_REPORT_SQL = f"""
 WITH d AS (
   SELECT region, temperature_recorded_date AS day,

@@ -14,7 +14,7 @@ import pytest
 from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import clean_daily_readings
-from skyledger.operators.summary import normals_from_daily, yearly_summary
+from skyledger.operators.summary import departures_from_normal, normals_from_daily, yearly_summary
 from skyledger.schemas import RAW_SCHEMA
 
 FOURTEEN = [
@@ -126,3 +126,24 @@ def test_pages_on_250_rows(spark, scratch, lower, upper, expected):
     page = RD.daily_page(TB.read_daily(spark, path), lower, upper).collect()
     assert len(page) == expected
     assert [r.rowid for r in page] == sorted(r.rowid for r in page)
+
+
+def test_departures_keep_every_day_including_a_null_station(spark):
+    rows = [
+        (1, "2020-03-01-S1", "S1", dt.date(2020, 3, 1), D("4.00"), D("-1.00"), D("0.10")),
+        (2, "2021-03-01-S1", "S1", dt.date(2021, 3, 1), D("6.01"), None, D("0.30")),
+        (3, "2021-03-02-S1", "S1", dt.date(2021, 3, 2), None, None, None),
+        (4, "2021-03-01-", None, dt.date(2021, 3, 1), D("1.00"), D("1.00"), D("0.00")),
+    ]
+    daily = spark.createDataFrame(rows, "rowid long, w_key string, region string, temperature_recorded_date date, "
+                                        "max_temp_in_C decimal(18,2), min_temp_in_C decimal(18,2), "
+                                        "precipitation_CM decimal(18,2)")
+    got = {r.rowid: (r.normal_max_temp, r.max_departure, r.normal_min_temp, r.min_departure, r.precip_departure)
+           for r in departures_from_normal(daily).collect()}
+    assert got == {
+        1: (D("5.01"), D("-1.01"), D("-1.00"), D("0.00"), D("-0.10")),
+        2: (D("5.01"), D("1.00"), D("-1.00"), None, D("0.10")),
+        3: (None, None, None, None, None),
+        4: (D("1.00"), D("0.00"), D("1.00"), D("0.00"), D("0.00")),
+    }
+
