@@ -3,7 +3,8 @@
 * ids are exactly 1..N and do not depend on how the input is partitioned;
 * a second load adds nothing; paging covers the table exactly once;
 * filters reach the Parquet scan; cleaning has no Python stage; the yearly
-  rollup shuffles once.
+  rollup shuffles once; calendar-day normals read only the columns they use
+  and combine their sums before the shuffle.
 """
 
 from __future__ import annotations
@@ -105,3 +106,20 @@ def test_one_row_per_key_combines_before_the_shuffle(spark):
     assert "partial_min" in plan_of(best)
     got = {r.w_key: r.max_temp_in_C for r in best.collect()}
     assert len(got) == 29 and str(got["1990-01-01-USC1"]) == "0.00"
+
+
+def test_normals_prune_columns_and_combine_before_the_shuffle(spark):
+    from skyledger.plans import tables as T
+
+    src = source("sf0.001")
+    normals = plan_of(T.station_normals(spark, src))
+    read = normals.split("ReadSchema:")[1].split("\n")[0]
+    assert "rowid" not in read and "file_name" not in read and "w_key" not in read
+    assert "partial_sum" in normals and "partial_count" in normals
+    assert normals.count("ENSURE_REQUIREMENTS") == 1
+    departures = plan_of(T.departures_from_normal(spark, src))
+    assert "Python" not in departures and "ArrowEval" not in departures
+    assert "CartesianProduct" not in departures and "BroadcastNestedLoopJoin" not in departures
+    scans = [line for line in departures.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 2
+
