@@ -1,4 +1,5 @@
-"""Property tests: the column expressions agree with plain-Python readings of the rules.
+"""Property tests: the column expressions and the calendar-day normals agree with
+plain-Python readings of the rules.
 
 Each example is a list of values evaluated in one Spark job, so a few
 examples cover hundreds of inputs.
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.functions import readings as R
+from skyledger.operators.summary import normals_from_daily
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -89,3 +91,45 @@ def test_rounding_is_exact_half_away_from_zero(spark, pairs):
         q = (Decimal(abs(t)) / Decimal(n)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         want.append((q if t >= 0 else -q) / 100)
     assert got == [w.quantize(Decimal("0.01")) for w in want]
+
+
+def _half_away_mean(values: list[Decimal]) -> Decimal | None:
+    if not values:
+        return None
+    t = sum(int(v * 100) for v in values)
+    q = (Decimal(abs(t)) / Decimal(len(values))).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+    return ((q if t >= 0 else -q) / 100).quantize(Decimal("0.01"))
+
+
+def _calendar_day(year: int, month_day: tuple[int, int]) -> dt.date | None:
+    try:
+        return dt.date(year, *month_day)
+    except ValueError:
+        return None
+
+
+measure_value = st.one_of(st.none(), st.integers(-5000, 5000).map(lambda v: Decimal(v) / 100))
+stored_day = st.tuples(
+    st.sampled_from(["S1", "S2", None]),
+    st.builds(_calendar_day, st.integers(1995, 2005), st.sampled_from([(2, 28), (2, 29), (3, 1), (12, 31)]))
+    .filter(lambda d: d is not None),
+    measure_value, measure_value, measure_value,
+)
+
+
+@SETTINGS
+@given(rows=st.lists(stored_day, min_size=1, max_size=80))
+def test_normals_match_a_brute_force_mean_per_calendar_day(spark, rows):
+    daily = spark.createDataFrame(rows, "region string, temperature_recorded_date date, max_temp_in_C decimal(18,2), "
+                                        "min_temp_in_C decimal(18,2), precipitation_CM decimal(18,2)")
+    got = {(r.region, r.month, r.day): (r.n_days, r.normal_max_temp, r.normal_min_temp, r.normal_precip_cm)
+           for r in normals_from_daily(daily).collect()}
+    groups: dict[tuple, list[tuple]] = {}
+    for region, day, *measures in rows:
+        groups.setdefault((region, day.month, day.day), []).append(measures)
+    want = {
+        key: (len(ms), *(_half_away_mean([m[i] for m in ms if m[i] is not None]) for i in range(3)))
+        for key, ms in groups.items()
+    }
+    assert got == want
+
