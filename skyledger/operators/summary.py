@@ -137,3 +137,36 @@ def departures_from_normal(daily: DataFrame, normals: DataFrame | None = None) -
         "d.precipitation_CM", "n.normal_precip_cm",
         departure("precipitation_CM", "normal_precip_cm").alias("precip_departure"),
     )
+
+
+def records_from_daily(daily: DataFrame) -> DataFrame:
+    """Per station and calendar day: the record high, low and precipitation, and when.
+
+    Each record comes with the earliest year it was reached, so a tie keeps
+    the year the record was first set.  Missing readings are ignored; a
+    calendar day with no reading of a measure has a NULL record and year.
+    Each record is one ``max``/``min`` over a (value, year) struct, which
+    Spark combines on the map side like the normals.
+    """
+    day = F.col("temperature_recorded_date")
+    year = F.year(day)
+
+    def best(measure: str, highest: bool):
+        # ordering on (value, -year) for a maximum, (value, year) for a minimum,
+        # breaks ties towards the earliest year
+        pick = F.max if highest else F.min
+        when = F.col(measure).isNotNull()
+        return pick(F.when(when, F.struct(F.col(measure).alias("v"), (-year if highest else year).alias("y"))))
+
+    picked = daily.groupBy(F.col("region"), F.month(day).alias("month"), F.dayofmonth(day).alias("day")).agg(
+        best("max_temp_in_C", True).alias("_hi"),
+        best("min_temp_in_C", False).alias("_lo"),
+        best("precipitation_CM", True).alias("_wet"),
+    )
+    return picked.select(
+        "region", "month", "day",
+        F.col("_hi.v").alias("record_high"), (-F.col("_hi.y")).alias("record_high_year"),
+        F.col("_lo.v").alias("record_low"), F.col("_lo.y").alias("record_low_year"),
+        F.col("_wet.v").alias("record_precip_cm"), (-F.col("_wet.y")).alias("record_precip_year"),
+    )
+

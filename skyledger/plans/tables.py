@@ -18,7 +18,7 @@ from skyledger.operators import tables as TB
 from skyledger.operators.clean import split_accepted
 from skyledger.operators.keys import keep_lowest_reading, with_rowid
 from skyledger.operators.summary import (departures_from_normal as departures_op, monthly_from_daily,
-                                         normals_from_daily, yearly_from_daily)
+                                         normals_from_daily, records_from_daily, yearly_from_daily)
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
 from skyledger.plans.stored import stored_daily, stored_yearly
@@ -129,6 +129,11 @@ def departures_from_normal(spark: SparkSession, source_dir: str) -> DataFrame:
     return departures_op(stored_daily(spark, source_dir))
 
 
+def station_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored station and calendar day: record high, low and rain, with the year each was set."""
+    return records_from_daily(stored_daily(spark, source_dir))
+
+
 def station_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of missing days inside each stored station's date range."""
     return QY.station_gap_report(stored_daily(spark, source_dir))
@@ -305,6 +310,22 @@ FROM d JOIN n ON d.region IS NOT DISTINCT FROM n.region
              AND month(d.temperature_recorded_date) = n.month AND day(d.temperature_recorded_date) = n.day
 """
 
+STATION_RECORDS_SQL = f"""
+WITH d AS (
+  SELECT region, CAST(month(temperature_recorded_date) AS INTEGER) AS month,
+         CAST(day(temperature_recorded_date) AS INTEGER) AS day, year,
+         max_temp_in_C, min_temp_in_C, precipitation_CM
+  FROM ({STORED_DAILY_SQL})),
+w AS (
+  SELECT *, max(max_temp_in_C) OVER p AS hi, min(min_temp_in_C) OVER p AS lo, max(precipitation_CM) OVER p AS wet
+  FROM d WINDOW p AS (PARTITION BY region, month, day))
+SELECT region, month, day,
+       max(hi) AS record_high, min(CASE WHEN max_temp_in_C = hi THEN year END) AS record_high_year,
+       max(lo) AS record_low, min(CASE WHEN min_temp_in_C = lo THEN year END) AS record_low_year,
+       max(wet) AS record_precip_cm, min(CASE WHEN precipitation_CM = wet THEN year END) AS record_precip_year
+FROM w GROUP BY region, month, day
+"""
+
 STATION_GAP_REPORT_SQL = f"""
 WITH d AS (
   SELECT region, temperature_recorded_date AS day,

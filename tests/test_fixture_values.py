@@ -14,7 +14,8 @@ import pytest
 from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
 from skyledger.operators.clean import clean_daily_readings
-from skyledger.operators.summary import departures_from_normal, normals_from_daily, yearly_summary
+from skyledger.operators.summary import (departures_from_normal, normals_from_daily, records_from_daily,
+                                         yearly_summary)
 from skyledger.schemas import RAW_SCHEMA
 
 FOURTEEN = [
@@ -147,3 +148,20 @@ def test_departures_keep_every_day_including_a_null_station(spark):
         4: (D("1.00"), D("0.00"), D("1.00"), D("0.00"), D("0.00")),
     }
 
+
+def test_station_records_keep_the_earliest_year_of_a_tie(spark):
+    rows = [
+        ("S1", dt.date(2001, 7, 4), D("30.00"), D("-1.00"), D("0.50")),
+        ("S1", dt.date(1999, 7, 4), D("30.00"), D("-1.00"), None),
+        ("S1", dt.date(2003, 7, 4), D("29.00"), D("-2.50"), D("0.50")),
+        ("S1", dt.date(2005, 7, 4), None, None, None),
+        ("S2", dt.date(2000, 7, 4), None, D("5.00"), None),
+    ]
+    daily = spark.createDataFrame(rows, "region string, temperature_recorded_date date, max_temp_in_C decimal(18,2), "
+                                        "min_temp_in_C decimal(18,2), precipitation_CM decimal(18,2)")
+    got = {(r.region, r.month, r.day): tuple(r)[3:] for r in records_from_daily(daily).collect()}
+    assert got == {
+        ("S1", 7, 4): (D("30.00"), 1999, D("-2.50"), 2003, D("0.50"), 2001),
+        ("S2", 7, 4): (None, None, D("5.00"), 2000, None, None),
+    }
+
