@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import distinct_by_row, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import bucket_counts, describe_sets, fingerprints, keep, prefix_rows, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, bucket_counts, describe_sets, fingerprints, full_sets, keep, prefix_rows, similar_groups
 
 WIDTH = 5
 
@@ -44,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, number, tokens, offsets in line_sets(batch.column(1)):
-                size, line, _, prefix, _ = describe_sets(tokens, offsets, rarity.value)
+                size, line, _, prefix = describe_sets(tokens, offsets, rarity.value)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(number), line, size, prefix], ["doc_id", "number", "id", "size", "prefix"])
 
     lines = keep(texts.mapInArrow(describe, "doc_id long, number long, id long, size long, prefix array<long>"), "lines")
@@ -52,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_lines(texts, ids)
 
-    groups = similar_groups(prefix_rows(lines), None, sets)
+    groups = similar_groups(prefix_rows(lines), sets)
     places = lines.select("doc_id", "number", "id").join(groups, F.col("id") == F.col("node"), "left")
     places = places.select(F.struct("doc_id", "number").alias("place"), F.coalesce("component", "id").alias("line"))
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -65,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 
 def fetch_lines(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``tokens`` of the lines whose fingerprints are in ``ids``."""
+    """The sets of shingles of the lines whose fingerprints are in ``ids``."""
     wanted = bucket_counts(ids, lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)])) > 0
     packed = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
@@ -78,7 +78,6 @@ def fetch_lines(texts: DataFrame, ids: DataFrame) -> DataFrame:
                 use = held[line.view(np.uint64) >> np.uint64(64 - bits)]
                 within = tokens[np.repeat(use, np.diff(offsets))]
                 bounds = np.concatenate(([0], np.cumsum(np.diff(offsets)[use])))
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(within.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(line[use]), lists], ["id", "tokens"])
+                yield full_sets(pa.array(line[use]), within, bounds)
 
-    return texts.mapInArrow(read, "id long, tokens array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return texts.mapInArrow(read, FULL_SCHEMA).join(ids, "id", "left_semi").dropDuplicates(["id"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ODD, distinct_by_row, mix, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, keep, prefix_rows, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, full_sets, keep, prefix_rows, similar_groups
 
 WIDTH = 5
 
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_sets(texts, ids)
 
-    groups = similar_groups(prefix_rows(one_each), one_each.select("id", "spread"), sets)
+    groups = similar_groups(prefix_rows(one_each), sets)
     labelled = copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
     labelled = labelled.groupBy("node").agg(F.min(F.coalesce("component", "first")).alias("component"))
     out = described.select("doc_id", F.col("size").alias("n_shingles")).join(labelled, F.col("doc_id") == F.col("node"), "left")
@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 
 def fetch_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``tokens``, the shingle hashes, of the documents in ``ids``.
+    """The sets of shingles of the documents in ``ids``.
 
     A table of fixed size tells which texts can be wanted, so the others aren't moved.
     """
@@ -71,7 +71,6 @@ def fetch_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
             number = mix((batch.column(0).to_numpy().view(np.uint64) + np.uint64(1)) * ODD)
             batch = batch.filter(pa.array(held[number >> np.uint64(64 - bits)]))
             for rows, tokens, offsets in shingle_sets(batch.column(1)):
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], lists], ["id", "tokens"])
+                yield full_sets(batch.column(0)[rows], tokens, offsets)
 
-    return texts.where("doc_id is not null").mapInArrow(read, "id long, tokens array<long>").join(ids, "id", "left_semi")
+    return texts.where("doc_id is not null").mapInArrow(read, FULL_SCHEMA).join(ids, "id", "left_semi")

@@ -2,12 +2,12 @@
 
 Every set is ordered by the rarity of its tokens. Two sets that are similar enough must share a
 token among their first few, the prefix, so only sets that meet there are compared, and only if
-their sizes, the place where they meet, and how their tokens spread over the hash range allow it.
-The sets themselves are fetched for those pairs alone, and every pair is verified once.
+their sizes, the place where they meet, and a sketch of all their tokens allow it. Every pair that
+is left is verified once.
 
-Large groups of similar sets would still meet in all pairs. So each set is first compared with the
-most typical set that it meets. What that joins is one group from then on, and the exact round
-after it compares only sets of different groups. A link between two sets of one group can't change
+Large groups of similar sets would still meet in all pairs. So each set is first compared with one
+typical set that it meets, in a few turns. What that joins is one group from then on, and the exact
+turn after them compares only sets of different groups. A link between two sets of one group can't change
 the groups, so none is lost.
 """
 
@@ -26,7 +26,8 @@ from skyledger.workspace import scratch_folder
 PERCENT = 80
 BUCKET_BITS = 22
 SHARDS = 64
-PARTS = 16
+SKETCH_BITS = 1024
+HUB_TURNS = 2
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
@@ -46,8 +47,7 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
         counts = np.zeros(1 << bits, dtype=np.uint32)
         for batch in batches:
             for some in hashes(batch):
-                at, n = np.unique(some >> np.uint64(64 - bits), return_counts=True)
-                counts[at] += n.astype(np.uint32)
+                np.add.at(counts, (some >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
         shards = counts.reshape(SHARDS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array([x.tobytes() for x in shards])], ["shard", "counts"])
 
@@ -75,25 +75,41 @@ def fingerprints(tokens: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
 
 
 def describe_sets(tokens: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
-    """Size, two fingerprints, rare-first prefix and spread over the hash range of each row's distinct tokens."""
+    """Size, two fingerprints and rare-first prefix of each row's distinct tokens."""
     size = np.diff(rows)
     row = row_numbers(rows)
     bits = int(len(counts)).bit_length() - 1
-    order = np.lexsort((tokens, counts[tokens >> np.uint64(64 - bits)], row))
+    # a row's tokens are in ascending order already, which settles ties
+    order = np.argsort(row << 32 | counts[tokens >> np.uint64(64 - bits)], kind="stable")
     lengths = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
     at, offsets = gather_runs(rows[:-1], lengths)
-    part = (tokens >> np.uint64(60)).astype(np.int64)
-    spread = np.bincount(row * PARTS + part, minlength=len(size) * PARTS).astype(np.int32)
     return [
         pa.array(size.astype(np.int64)),
         *map(pa.array, fingerprints(tokens, rows)),
         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[order][at].view(np.int64))),
-        pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * PARTS, pa.int32()), pa.array(spread)),
     ]
 
 
-SET_COLUMNS = ["size", "print1", "print2", "prefix", "spread"]
-SET_SCHEMA = "size long, print1 long, print2 long, prefix array<long>, spread array<int>"
+SET_COLUMNS = ["size", "print1", "print2", "prefix"]
+SET_SCHEMA = "size long, print1 long, print2 long, prefix array<long>"
+FULL_SCHEMA = "id long, tokens array<long>, sketch array<long>"
+
+
+def full_sets(ids: pa.Array, tokens: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``FULL_SCHEMA``. A sketch tells for parts of the hash range whether they hold an odd number of tokens."""
+    part = row_numbers(rows) * SKETCH_BITS + (tokens % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.packbits(np.bincount(part, minlength=(len(rows) - 1) * SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(tokens.view(np.int64)))
+    bounds = pa.array(np.arange(len(rows)) * (SKETCH_BITS // 64), pa.int32())
+    return pa.RecordBatch.from_arrays([ids, lists, pa.ListArray.from_arrays(bounds, pa.array(odd))], ["id", "tokens", "sketch"])
+
+
+def close_sketches(left: Column, right: Column, sizes: tuple[Column, Column]) -> Column:
+    """False only for sets that differ in too many tokens: each differing token turns one bit of the sketch."""
+    apart = F.lit(0)
+    for k in range(SKETCH_BITS // 64):
+        apart += F.bit_count(left[k].bitwiseXOR(right[k]))
+    return enough((sizes[0] + sizes[1] - apart) / 2, *sizes)
 
 
 def prefix_rows(described: DataFrame) -> DataFrame:
@@ -128,58 +144,55 @@ def components(links: DataFrame) -> DataFrame:
         edges = keep(edges.where("a <> b").distinct(), "links")
 
 
-def verified(pairs: DataFrame, spread: DataFrame | None, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs ``a``, ``b`` (with ``size_a``, ``size_b``) that are similar.
-
-    ``spread`` has each set's tokens counted over parts of the hash range; where the counts differ
-    too much the sets aren't fetched.
-    """
-    sizes = F.col("size_a"), F.col("size_b")
-    if spread is not None:
-        for side in "ab":
-            pairs = pairs.join(spread.select(F.col("id").alias(side), F.col("spread").alias(f"spread_{side}")), side)
-        apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-        pairs = pairs.where(enough(F.floor((sizes[0] + sizes[1] - apart) / 2), *sizes)).select("a", "b", *sizes)
-    pairs = keep(pairs, "pairs")
-    tokens = sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+def verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` (with ``size_a``, ``size_b``) that are similar; ``tokens`` has the sets."""
     for side in "ab":
         pairs = pairs.join(tokens.select(F.col("id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    return pairs.where(enough(F.size(F.array_intersect("tokens_a", "tokens_b")), *sizes)).select("a", "b")
+    return pairs.where(enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def similar_groups(prefixes: DataFrame, spread: DataFrame | None, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(prefixes: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component`` of every set that is similar to another one.
 
     ``prefixes`` has ``id``, ``size``, ``place`` and ``token`` for each token of each set's prefix;
-    ``sets`` gives ``id`` and ``tokens`` for a table of ids.
+    ``sets`` gives the rows of ``FULL_SCHEMA`` for a table of ids.
     """
     alike = Window.partitionBy("token")
     met = prefixes.withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike)})
     met = keep(met.where("low < high").select("token", "id", "size", "place").distinct(), "met")
+    tokens = keep(sets(met.select("id").distinct()), "sets")
 
     often = met.groupBy("token").agg(F.count("*").alias("sets"))
-    typical = met.join(often, "token").groupBy("id").agg((F.sum("sets") / F.first("size")).alias("weight"), F.first("size").alias("size"))
-    centre = met.select("token", "id").join(typical, "id").groupBy("token").agg(F.max(F.struct("weight", "id", "size")).alias("best"))
-    hubs = met.join(centre, "token").where("id <> best.id").groupBy(F.col("id").alias("a"), F.col("best.id").alias("b"))
-    hubs = hubs.agg(F.count("*").alias("tokens"), F.first("size").alias("size_a"), F.first("best.size").alias("size_b"))
-    hubs = hubs.groupBy("a").agg(F.max(F.struct("tokens", "b", "size_a", "size_b")).alias("best")).select("a", "best.b", "best.size_a", "best.size_b")
-    near = (100 * F.col("size_a") >= PERCENT * F.col("size_b")) & (100 * F.col("size_b") >= PERCENT * F.col("size_a"))
-    links = keep(verified(hubs.where(near), spread, sets), "hub-links")
-
-    of = met.join(components(links), met["id"] == F.col("node"), "left").select("token", "id", "size", "place", F.coalesce("component", "id").alias("of"))
-    largest = of.groupBy("token", "of").agg(F.count("*").alias("n")).groupBy("token")
-    largest = largest.agg(F.max_by("of", F.struct("n", "of")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    split = keep(of.join(largest, "token").drop("groups", "n"), "split")
+    weight = met.join(often, "token").groupBy("id").agg((F.sum("sets") / F.first("size")).alias("weight"))
+    grouped = met.join(weight, "id").withColumn("of", F.col("id"))
+    sizes = F.col("size_a"), F.col("size_b")
+    near = (100 * sizes[0] >= PERCENT * sizes[1]) & (100 * sizes[1] >= PERCENT * sizes[0])
+    # at the first token that two similar sets share, so many must be left in both
+    possible = near & enough(F.least(sizes[0] - F.col("place_a"), sizes[1] - F.col("place_b")), *sizes)
     side = lambda end: (F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "place", "of"))
-    others = split.where("of <> main").select(F.col("token").alias("meets"), *side("a"))
-    once = (F.col("of_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    possible = near & enough(F.least("place_a", "place_b") + rest, F.col("size_a"), F.col("size_b"))
-    meet = others.join(split.select("token", "main", *side("b")), (F.col("meets") == F.col("token")) & (F.col("of_a") != F.col("of_b")) & once & possible)
-    names = [F.struct(*(F.col(f"{c}_{e}").alias(c) for c in ("id", "size", "place"))) for e in "ab"]
-    meet = meet.select(F.least(*names).alias("a"), F.greatest(*names).alias("b"))
-    pairs = meet.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-        F.first("a.size").alias("size_a"), F.first("b.size").alias("size_b"), F.min("a.place").alias("place_a"), F.min("b.place").alias("place_b")
-    )
-    # no token before the first place where they meet is shared
-    return components(links.union(verified(pairs.where(enough(rest, F.col("size_a"), F.col("size_b"))), spread, sets)))
+    links = None
+    for turn in range(HUB_TURNS + 1):
+        groups = grouped.groupBy("token", "of").agg(F.count("*").alias("n"), F.max(F.struct("weight", "id", "size", "place")).alias("hub"))
+        largest = groups.groupBy("token").agg(F.max(F.struct("n", "hub", "of")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        split = keep(grouped.join(largest, "token").select("token", "id", "size", "place", "of", "main"), "split")
+        others = split.where("of <> main.of")
+        if turn < HUB_TURNS:
+            hub = (F.col(f"main.hub.{c}").alias(f"{c}_b") for c in ("id", "size", "place"))
+            hubs = others.select(*side("a"), *hub).where(possible).groupBy("id_a", "id_b").agg(F.count("*").alias("met"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
+            best = hubs.groupBy(F.col("id_a").alias("a")).agg(F.max(F.struct("met", "id_b", "size_a", "size_b")).alias("best"))
+            pairs = best.select("a", F.col("best.id_b").alias("b"), "best.size_a", "best.size_b")
+        else:
+            sketch = lambda end: tokens.select(F.col("id").alias(f"id_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+            meets = others.select(F.col("token").alias("meets"), F.col("main.of").alias("main_of"), *side("a")).join(sketch("a"), "id_a")
+            members = split.select("token", *side("b")).join(sketch("b"), "id_b")
+            once = (F.col("of_b") == F.col("main_of")) | (F.col("id_a") < F.col("id_b"))
+            close = possible & close_sketches(F.col("sketch_a"), F.col("sketch_b"), sizes)
+            meet = meets.join(members, (F.col("meets") == F.col("token")) & (F.col("of_a") != F.col("of_b")) & once & close)
+            ends = [F.struct(F.col(f"id_{end}").alias("id"), F.col(f"size_{end}").alias("size")) for end in "ab"]
+            pairs = meet.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
+        found = verified(pairs, tokens)
+        links = components(found if links is None else links.union(found)).select(F.col("node").alias("a"), F.col("component").alias("b"))
+        grouped = met.join(links, met["id"] == F.col("a"), "left").withColumn("of", F.coalesce("b", "id"))
+        grouped = grouped.withColumn("weight", F.xxhash64("id", F.lit(turn)))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
