@@ -35,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; rows without an id stay."""
     groups = near_duplicate_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("copy_")).distinct()
-    return docs.join(groups, docs["doc_id"] == F.col("copy_"), "left_anti")
+    return docs.join(groups, docs["doc_id"] == groups["copy_"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -138,6 +138,16 @@ def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths), offsets
 
 
+def pack(table: np.ndarray) -> bytes:
+    """A table of counts as compressed bytes; one that is mostly empty takes little room."""
+    return pa.Codec("zstd").compress(table.tobytes(), asbytes=True)
+
+
+def unpack(data: pa.Scalar, kind: type, items: int) -> np.ndarray:
+    """The table of a binary Arrow value."""
+    return np.frombuffer(pa.Codec("zstd").decompress(data.as_buffer(), items * np.dtype(kind).itemsize), dtype=kind)
+
+
 class HashIndex:
     """Numbers 64-bit hashes in the order they are added; whole arrays are looked up at once."""
 

@@ -58,9 +58,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "line").where("place > first").groupBy(F.col("place.doc_id").alias("edited"))
     later = later.agg(F.collect_set("place.number").alias("gone"))
-    left = F.filter(F.split(docs[text].cast("string"), "\n", -1), lambda _, i: ~F.array_contains(F.col("gone"), i.cast("long")))
-    edited = F.when(F.col("gone").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
-    joined = docs.join(later, docs[key].cast("long") == F.col("edited"), "left")
+    left = F.filter(F.split(docs[text].cast("string"), "\n", -1), lambda _, i: ~F.array_contains(later["gone"], i.cast("long")))
+    edited = F.when(later["gone"].isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
+    joined = docs.join(later, docs[key].cast("long") == later["edited"], "left")
     return joined.select(*(edited.alias(name) if name == text else docs[name] for name in docs.columns))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import ODD, gather_runs, mix, row_numbers
+from skyledger.llm.columns import ODD, gather_runs, mix, pack, row_numbers, unpack
 from skyledger.workspace import scratch_folder
 
 PERCENT = 80
@@ -49,13 +49,13 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
             for some in hashes(batch):
                 np.add.at(counts, (some >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
         shards = counts.reshape(SHARDS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array([x.tobytes() for x in shards])], ["shard", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array([pack(x) for x in shards])], ["shard", "counts"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << bits) // SHARDS, dtype=np.uint64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+                total += unpack(counts, np.uint32, len(total))
         total = np.minimum(total, 2**32 - 1).astype(np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["shard", "counts"])
 
