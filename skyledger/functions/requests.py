@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ROUTES = ("daily_page", "yearly_page", "daily_count", "yearly_count", "daily_lookup", "yearly_lookup")
 ANSWERED_METHODS = ("GET", "HEAD")  # HEAD is answered like GET
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 _LONG_MAX = 9223372036854775807
 
 

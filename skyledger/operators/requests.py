@@ -57,12 +57,12 @@ def parse_api_requests(requests: DataFrame) -> DataFrame:
 def _iso_day(text: Column) -> Column:
     """The date ``text`` names when it is exactly ISO ``yyyy-MM-dd``."""
     d = F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (d.cast("string") == text), d)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (d.cast("string") == text), d)
 
 
 def _digit_year(text: Column) -> Column:
     """The year ``text`` names when the stored year written in digits equals it."""
-    y = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    y = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
     return F.when(y.cast("string") == text, y)
 
 
@@ -99,7 +99,7 @@ def page_batch_daily(parsed: DataFrame, daily: DataFrame, size: int = PAGE_SIZE)
     """
     asks = parsed.where((F.col("route") == "daily_page") & F.col("valid") & (F.col("upper") >= F.col("lower")))
     first = F.greatest(F.col("lower"), F.lit(1).cast("long"))
-    last = F.least(F.col("upper"), first + (size - 1))
+    last = F.least(F.col("upper"), F.least(first, F.lit(2**63 - 1 - size)) + (size - 1))  # no overflow
     wanted = (asks.select("request_id", first.alias("_a"), last.alias("_b"))
               .where(F.col("_b") >= F.col("_a"))
               .select("request_id", F.explode(F.sequence("_a", "_b")).alias("rowid")))
@@ -107,9 +107,9 @@ def page_batch_daily(parsed: DataFrame, daily: DataFrame, size: int = PAGE_SIZE)
 
 
 def _page_rows(lower: Column, upper: Column, n: Column, size: int) -> Column:
-    """Rows a page over gap-free ids 1..n returns."""
-    lo = F.greatest(lower, F.lit(1).cast("long"))
-    hi = F.least(upper, n)
+    """Rows a page over gap-free ids 1..n returns; bounds are clipped to 0..n+1, so no difference overflows."""
+    lo = F.least(F.greatest(lower, F.lit(1).cast("long")), n + 1)
+    hi = F.greatest(F.least(upper, n), F.lit(0).cast("long"))
     return F.least(F.greatest(hi - lo + 1, F.lit(0)), F.lit(size)).cast("long")
 
 

@@ -11,7 +11,7 @@ from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.stored import stored_daily, stored_yearly
 from skyledger.schemas import SUMMARY_SCHEMA
 from skyledger.sources import exports as EX
-from skyledger.workspace import scratch_folder
+from skyledger.workspace import path_exists, scratch_folder
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("temperature_recorded_date", T.DateType()),
@@ -25,7 +25,13 @@ CLEAN_SCHEMA = T.StructType([
 
 
 def export_daily_and_yearly(spark: SparkSession, source_dir: str, root: str, mode: str = "errorifexists") -> None:
-    """Export the cleaned daily rows and the yearly summary as headed CSV folders."""
+    """Export the cleaned daily rows and the yearly summary as headed CSV folders.
+
+    With ``mode="errorifexists"`` nothing is written if either folder is there already.
+    """
+    taken = [name for name in ("daily", "yearly") if path_exists(spark, f"{root}/{name}")]
+    if taken and mode in ("error", "errorifexists"):
+        raise FileExistsError(f"{root} already holds {' and '.join(taken)}")
     cleaned = cleaned_readings(spark, source_dir)
     EX.export_csv(cleaned, f"{root}/daily", mode=mode)
     EX.export_csv(yearly_summary(cleaned), f"{root}/yearly", mode=mode)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from skyledger.functions import readings as R
 from skyledger.operators import quality as QY
 from skyledger.operators.clean import required_columns as _required_columns
+from skyledger.operators.clean import split_accepted
 from skyledger.operators.summary import yearly_summary as _yearly_summary
+from skyledger.operators.tables import write_rejects
 from skyledger.plans.inputs import cleaned_readings, raw_readings
+from skyledger.workspace import scratch_folder
 
 
 # ---------------------------------------------------------------- cleaning
@@ -73,8 +76,10 @@ def clean_daily_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every cleaned row flagged accepted or rejected, with the reject reason."""
-    return _required_columns(cleaned_readings(spark, source_dir))
+    """Every cleaned row flagged accepted or rejected, with the reject reason; rejects also go to quarantine."""
+    cleaned = cleaned_readings(spark, source_dir)
+    write_rejects(split_accepted(cleaned)[1], scratch_folder(spark, "daily-rejects"))
+    return _required_columns(cleaned)
 
 
 # ---------------------------------------------------------------- rollups

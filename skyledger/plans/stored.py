@@ -1,6 +1,6 @@
 """Building the stored daily and yearly tables from a source folder.
 
-``stored_tables`` runs the load once per session and source folder: the
+``stored_tables`` runs the load once per session and state of the source folder: the
 cleaned raw rows go into an empty daily table (rejects quarantined), and the
 yearly table is computed from the stored daily rows.  Later queries in the
 same session read the stored Parquet tables, as the read routes would.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import tables as TB
 from skyledger.plans.inputs import cleaned_readings
-from skyledger.workspace import scratch_folder
+from skyledger.workspace import content_state, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class StoredTables:
     daily_report: TB.LoadReport
 
 
-_BUILT: dict[tuple[str, str], StoredTables] = {}
+_BUILT: dict[tuple, StoredTables] = {}
 
 
 def build_stored_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> StoredTables:
@@ -40,8 +40,9 @@ def build_stored_tables(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def stored_tables(spark: SparkSession, source_dir: str, refresh: bool = False) -> StoredTables:
-    """The session's stored tables for ``source_dir``, built on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The session's stored tables for ``source_dir``, built on first use and again once the source has changed."""
+    source = source_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, source, content_state(spark, f"{source}/raw_readings.parquet"))
     if refresh or key not in _BUILT:
         _BUILT[key] = build_stored_tables(spark, source_dir)
     return _BUILT[key]

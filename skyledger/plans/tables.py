@@ -21,18 +21,21 @@ from skyledger.operators.summary import (departures_from_normal as departures_op
                                          normals_from_daily, records_from_daily, yearly_from_daily)
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.readings import CLEAN_DAILY_SQL, YEARLY_SUMMARY_SQL, yearly_summary
-from skyledger.plans.stored import stored_daily, stored_yearly
+from skyledger.plans.stored import stored_daily, stored_tables, stored_yearly
 from skyledger.schemas import DAILY_READ_COLUMNS, YEARLY_COLUMNS
+from skyledger.workspace import scratch_folder
 
 
 def load_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored daily table: one row per key, dated rows only, ids 1..N."""
-    return stored_daily(spark, source_dir)
+    """A fresh load of the stored daily table: one row per key, dated rows only, ids 1..N."""
+    return TB.read_daily(spark, stored_tables(spark, source_dir, refresh=True).daily_path)
 
 
 def load_yearly_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored yearly table, recomputed from the stored daily rows, ids 1..M."""
-    return stored_yearly(spark, source_dir)
+    path = scratch_folder(spark, "yearly")
+    TB.load_yearly(spark, stored_tables(spark, source_dir).daily_path, path)
+    return TB.read_yearly(spark, path)
 
 
 def assign_rowid_daily(spark: SparkSession, source_dir: str) -> DataFrame:

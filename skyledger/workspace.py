@@ -45,6 +45,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/skyledger/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def content_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of a table's path; differs once the table has grown or was replaced."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hadoop_path).getModificationTime()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists.
 
