@@ -193,6 +193,44 @@ def test_likelihood_counts_every_word(docs, texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_chances_of_all_next_words_add_up_to_one():
+    dice = np.random.default_rng(8)
+    ways = 1 << likelihood.PATH_BITS
+    seen = dice.integers(0, 2**64, 300, dtype=np.uint64)[dice.zipf(1.3, 20_000) % 300]
+    nodes = np.bincount((seen >> np.uint64(64 - likelihood.PATH_BITS)).astype(np.int64), minlength=ways).astype(np.float32)
+    levels = [nodes]
+    while len(levels[0]) > 1:
+        levels.insert(0, levels[0].reshape(-1, 2).sum(axis=1))
+    mixture = likelihood.WordMixture(np.concatenate([[0], *levels]), np.zeros(len(likelihood.CONTEXTS) << likelihood.SLOT_BITS, np.uint32))
+    text = likelihood.followers(seen, np.array([0, len(seen)]))
+    likelihood.vote(mixture.votes, *text)
+    mixture.learn(*text)
+    every = np.empty((ways, 3), np.uint64)
+    every[:, :2] = seen[:2]
+    every[:, 2] = np.arange(ways, dtype=np.uint64) << np.uint64(64 - likelihood.PATH_BITS)
+    paths, slots = likelihood.followers(every.ravel(), np.arange(ways + 1) * 3)
+    assert (0.5 ** mixture.bits(paths[2::3], slots[:, 2::3])).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_majority_votes():
+    word, other = (np.array([path << likelihood.LEAD_BITS | lead], np.uint32) for path, lead in ((5, 3), (9, 2)))
+    assert likelihood.merged(word, word) == (5 << likelihood.LEAD_BITS | 6)
+    assert likelihood.merged(word, other) == likelihood.merged(other, word) == (5 << likelihood.LEAD_BITS | 1)
+
+
+def test_familiar_passages_are_likelier(spark):
+    dice = random.Random(9)
+    words = ["".join(dice.choices("abcdefgh", k=5)) for _ in range(300)]
+    passage = " ".join(dice.choices(words, k=80))
+    rows = [(i, " ".join(dice.choices(words, k=80))) for i in range(100)] + [(i, passage) for i in range(100, 110)]
+    shuffled = passage.split()
+    dice.shuffle(shuffled)
+    docs = spark.createDataFrame([*rows, (200, passage), (201, " ".join(shuffled))], "doc_id long, text string")
+    scores = {row["doc_id"]: row for row in likelihood.score_texts(docs, docs["doc_id"] < 200).collect()}
+    assert scores[200]["base_score"] == pytest.approx(scores[201]["base_score"])
+    assert scores[200]["score"] > scores[201]["score"] / 2 and scores[200]["score"] > scores[200]["base_score"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = tokenizer("byte_bpe_50k.json")
