@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -83,6 +84,23 @@ def test_landing_replaces_only_names_sent_again(spark, scratch):
         [("1", "a", "", None, "A.txt"), ("3", "c", "z", "0", "B.txt")])
 
 
+def test_landed_text_comes_back_exactly(spark, scratch):
+    dice = random.Random(4)
+    signs = ["\n", "\r", "\r\n", "\x10", "\x10n", "\x01", '"', ",", "\\", " ", "\t", "é", "e", "0", "#"]
+    texts = [None, "", *signs, *("".join(dice.choices(signs, k=dice.randrange(2, 9))) for _ in range(300))]
+    landed = [(*dice.choices(texts, k=4), f"{i % 3}.txt") for i in range(400)]
+    write_landing(spark.createDataFrame(landed, "date string, max_temp_C string, min_temp_C string, precipitation_MM string, filename string"), scratch)
+    assert rows(read_landing(spark, scratch).collect()) == rows(landed)
+
+
+def test_files_bind_columns_by_their_own_header(spark, scratch):
+    wide = spark.createDataFrame([(7, "1", "a", "b", "c", "W.txt", "x")], "station long, date string, max_temp_C string, min_temp_C string, precipitation_MM string, filename string, note string")
+    wide.write.mode("append").option("header", True).csv(scratch)
+    assert rows(read_landing(spark, scratch).collect()) == [("1", "a", "b", "c", "W.txt")]
+    wide.select("filename", "date").write.mode("append").option("header", True).csv(scratch)
+    assert rows(read_landing(spark, scratch).collect()) == rows([("1", "a", "b", "c", "W.txt"), ("1", None, None, None, "W.txt")])
+
+
 def test_csv_export_refuses_an_existing_folder(spark, scratch):
     df = spark.range(3)
     EX.export_csv(df, f"{scratch}/out")
