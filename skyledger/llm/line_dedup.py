@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import distinct_by_row, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import FULL_SCHEMA, bucket_counts, describe_sets, fingerprints, full_sets, keep, prefix_rows, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, bucket_counts, describe_sets, fingerprints, full_sets, keep, similar_groups
 
 WIDTH = 5
 
@@ -52,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_lines(texts, ids)
 
-    groups = similar_groups(prefix_rows(lines), sets)
+    groups = similar_groups(lines.dropDuplicates(["id"]), sets)
     places = lines.select("doc_id", "number", "id").join(groups, F.col("id") == F.col("node"), "left")
     places = places.select(F.struct("doc_id", "number").alias("place"), F.coalesce("component", "id").alias("line"))
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ODD, distinct_by_row, mix, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import FULL_SCHEMA, SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, full_sets, keep, prefix_rows, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, full_sets, keep, similar_groups
 
 WIDTH = 5
 
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_sets(texts, ids)
 
-    groups = similar_groups(prefix_rows(one_each), sets)
+    groups = similar_groups(one_each, sets)
     labelled = copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
     labelled = labelled.groupBy("node").agg(F.min(F.coalesce("component", "first")).alias("component"))
     out = described.select("doc_id", F.col("size").alias("n_shingles")).join(labelled, F.col("doc_id") == F.col("node"), "left")

@@ -6,18 +6,20 @@ their sizes, the place where they meet, and a sketch of all their tokens allow i
 is left is verified once.
 
 Large groups of similar sets would still meet in all pairs. So each set is first compared with one
-typical set that it meets, in a few turns. What that joins is one group from then on, and the exact
+typical set that it meets, in two turns. What that joins is one group from then on, and the exact
 turn after them compares only sets of different groups. A link between two sets of one group can't change
 the groups, so none is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ODD, gather_runs, mix, pack, row_numbers, unpack
@@ -27,7 +29,6 @@ PERCENT = 80
 BUCKET_BITS = 22
 SHARDS = 64
 SKETCH_BITS = 1024
-HUB_TURNS = 2
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
@@ -145,54 +146,67 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` (with ``size_a``, ``size_b``) that are similar; ``tokens`` has the sets."""
+    """The rows of ``pairs`` whose sets ``a`` and ``b`` (of ``size_a`` and ``size_b``) are similar; ``tokens`` has the sets."""
     for side in "ab":
         pairs = pairs.join(tokens.select(F.col("id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    return pairs.where(enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
+    similar = enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.col("size_a"), F.col("size_b"))
+    return pairs.where(similar).drop("tokens_a", "tokens_b")
 
 
-def similar_groups(prefixes: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def largest_groups(grouped: DataFrame, *keys: str) -> DataFrame:
+    """For each key with several groups ``of`` sets, the largest one with its typical set, the hub.
+
+    A set that shares much with many others is typical.
+    """
+    hub = F.max(F.struct("shared", "id", "size", "place")).alias("hub")
+    groups = grouped.groupBy(*keys, "of").agg(F.count("*").alias("n"), hub)
+    largest = groups.groupBy(*keys).agg(F.max(F.struct("n", "hub", "of")).alias("main"), F.count("*").alias("groups"))
+    return largest.where("groups > 1").drop("groups")
+
+
+def similar_groups(described: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component`` of every set that is similar to another one.
 
-    ``prefixes`` has ``id``, ``size``, ``place`` and ``token`` for each token of each set's prefix;
-    ``sets`` gives the rows of ``FULL_SCHEMA`` for a table of ids.
+    ``described`` has ``id``, ``size`` and ``prefix`` of each set, once; ``sets`` gives the rows of
+    ``FULL_SCHEMA`` for a table of ids.
     """
-    alike = Window.partitionBy("token")
-    met = prefixes.withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike)})
-    met = keep(met.where("low < high").select("token", "id", "size", "place").distinct(), "met")
+    prefixes = prefix_rows(keep(described.select("id", "size", "prefix"), "prefixes"))
+    often = prefixes.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    met = keep(prefixes.join(often, "token"), "met")
     tokens = keep(sets(met.select("id").distinct()), "sets")
 
-    often = met.groupBy("token").agg(F.count("*").alias("sets"))
-    weight = met.join(often, "token").groupBy("id").agg((F.sum("sets") / F.first("size")).alias("weight"))
-    grouped = met.join(weight, "id").withColumn("of", F.col("id"))
+    shared = met.groupBy("id").agg(F.sum("sets").alias("shared"))
+    grouped = keep(met.drop("sets").join(shared, "id").withColumn("of", F.col("id")), "groups")
     sizes = F.col("size_a"), F.col("size_b")
     near = (100 * sizes[0] >= PERCENT * sizes[1]) & (100 * sizes[1] >= PERCENT * sizes[0])
     # at the first token that two similar sets share, so many must be left in both
     possible = near & enough(F.least(sizes[0] - F.col("place_a"), sizes[1] - F.col("place_b")), *sizes)
     side = lambda end: (F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "place", "of"))
-    links = None
-    for turn in range(HUB_TURNS + 1):
-        groups = grouped.groupBy("token", "of").agg(F.count("*").alias("n"), F.max(F.struct("weight", "id", "size", "place")).alias("hub"))
-        largest = groups.groupBy("token").agg(F.max(F.struct("n", "hub", "of")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        split = keep(grouped.join(largest, "token").select("token", "id", "size", "place", "of", "main"), "split")
-        others = split.where("of <> main.of")
-        if turn < HUB_TURNS:
-            hub = (F.col(f"main.hub.{c}").alias(f"{c}_b") for c in ("id", "size", "place"))
-            hubs = others.select(*side("a"), *hub).where(possible).groupBy("id_a", "id_b").agg(F.count("*").alias("met"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-            best = hubs.groupBy(F.col("id_a").alias("a")).agg(F.max(F.struct("met", "id_b", "size_a", "size_b")).alias("best"))
-            pairs = best.select("a", F.col("best.id_b").alias("b"), "best.size_a", "best.size_b")
-        else:
-            sketch = lambda end: tokens.select(F.col("id").alias(f"id_{end}"), F.col("sketch").alias(f"sketch_{end}"))
-            meets = others.select(F.col("token").alias("meets"), F.col("main.of").alias("main_of"), *side("a")).join(sketch("a"), "id_a")
-            members = split.select("token", *side("b")).join(sketch("b"), "id_b")
-            once = (F.col("of_b") == F.col("main_of")) | (F.col("id_a") < F.col("id_b"))
-            close = possible & close_sketches(F.col("sketch_a"), F.col("sketch_b"), sizes)
-            meet = meets.join(members, (F.col("meets") == F.col("token")) & (F.col("of_a") != F.col("of_b")) & once & close)
-            ends = [F.struct(F.col(f"id_{end}").alias("id"), F.col(f"size_{end}").alias("size")) for end in "ab"]
-            pairs = meet.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
-        found = verified(pairs, tokens)
-        links = components(found if links is None else links.union(found)).select(F.col("node").alias("a"), F.col("component").alias("b"))
-        grouped = met.join(links, met["id"] == F.col("a"), "left").withColumn("of", F.coalesce("b", "id"))
-        grouped = grouped.withColumn("weight", F.xxhash64("id", F.lit(turn)))
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    links = []
+    for shift in (0, 0.5):
+        # a hub of quite another size would be similar to none; the second turn joins what a class limit parts
+        classed = grouped.withColumn("class", F.floor(F.log("size") / math.log(100 / PERCENT) + shift))
+        hub = (F.col(f"main.{c}").alias(f"{c.split('.')[-1]}_b") for c in ("hub.id", "hub.size", "hub.place", "of"))
+        others = classed.join(largest_groups(classed, "token", "class"), ["token", "class"]).where("of <> main.of")
+        hubs = others.select(*side("a"), *hub).where(possible).groupBy("id_a", "id_b", "size_a", "size_b")
+        hubs = hubs.agg(F.count("*").alias("met"), F.min("of_b").alias("of_b"))
+        best = hubs.groupBy(F.col("id_a").alias("a")).agg(F.max(F.struct("met", F.col("id_b").alias("b"), "size_a", "size_b", "of_b")).alias("best"))
+        found = keep(verified(best.select("a", "best.*"), tokens), "links")
+        links.append(found.select("a", "b"))
+        # a set joins its hub's group, or the one that its hub joins; links lead from it to all of that group
+        above = found.select(F.col("a").alias("b"), F.col("of_b").alias("above"))
+        joins = found.join(above, "b", "left").select(F.col("a").alias("id"), F.coalesce("above", "of_b").alias("joined"))
+        grouped = keep(grouped.join(joins, "id", "left").withColumn("of", F.coalesce("joined", "of")).drop("joined"), "groups")
+
+    sketch = lambda end: tokens.select(F.col("id").alias(f"id_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+    others = grouped.join(largest_groups(grouped, "token"), "token").where("of <> main.of")
+    others = others.select(F.col("token").alias("meets"), F.col("main.of").alias("main_of"), *side("a")).join(sketch("a"), "id_a")
+    members = grouped.select("token", *side("b")).join(sketch("b"), "id_b")
+    once = (F.col("of_b") == F.col("main_of")) | (F.col("id_a") < F.col("id_b"))
+    close = possible & close_sketches(F.col("sketch_a"), F.col("sketch_b"), sizes)
+    meet = others.join(members, (F.col("meets") == F.col("token")) & (F.col("of_a") != F.col("of_b")) & once & close)
+    ends = [F.struct(F.col(f"id_{end}").alias("id"), F.col(f"size_{end}").alias("size")) for end in "ab"]
+    pairs = meet.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
+    links.append(verified(pairs, tokens).select("a", "b"))
+    return components(reduce(DataFrame.union, links))
