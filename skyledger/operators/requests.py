@@ -135,3 +135,37 @@ def answer_api_requests(parsed: DataFrame, daily: DataFrame, yearly: DataFrame,
         .when(route == "yearly_lookup", F.coalesce(F.col("_yearly_hit"), F.lit(0)).cast("long"))
     )
     return joined.select("request_id", "route", "valid", n_rows.alias("n_rows"))
+
+
+def _plain_name(region: Column | str) -> Column:
+    """A station name without its extension, surrounding spaces and the case of A to Z."""
+    stem = F.trim(F.substring_index(region, ".", 1))
+    return F.translate(stem, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def explain_empty_lookups(parsed: DataFrame, daily: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Why each valid lookup without a result found none: ``request_id, route, region, reason, stored_region``.
+
+    The first reason that applies counts: ``other_spelling`` (only another
+    spelling of the station is stored, given as ``stored_region``),
+    ``unknown_station``, ``bad_date`` (no real date or four-digit year),
+    ``outside_period`` (before the station's first or after its last day),
+    else ``no_reading``.
+    """
+    found = lookup_batch_daily(parsed, daily).select("request_id").union(lookup_batch_yearly(parsed, yearly).select("request_id"))
+    empty = (parsed.where(F.col("valid") & F.col("route").isin("daily_lookup", "yearly_lookup"))
+             .join(found, "request_id", "left_anti").withColumn("plain", _plain_name("region")))
+    stations = daily.groupBy("region").agg(
+        F.min("temperature_recorded_date").alias("first"), F.max("temperature_recorded_date").alias("last"))
+    spellings = stations.groupBy(_plain_name("region").alias("plain")).agg(F.min("region").alias("spelling"))
+    known = empty.join(stations, "region", "left").join(spellings, "plain", "left")
+    day = _iso_day(F.col("day"))
+    year = F.when(F.col("year").rlike(r"^[0-9]{4}\z"), F.col("year").try_cast("int"))
+    by_day = F.col("route") == "daily_lookup"
+    outside = F.when(by_day, ~day.between(F.col("first"), F.col("last"))).otherwise(~year.between(F.year("first"), F.year("last")))
+    stored = F.col("first").isNotNull()
+    reason = (F.when(~stored & F.col("spelling").isNotNull(), "other_spelling").when(~stored, "unknown_station")
+              .when(F.when(by_day, day.isNull()).otherwise(year.isNull()), "bad_date")
+              .when(outside, "outside_period").otherwise("no_reading"))
+    return known.select("request_id", "route", "region", reason.alias("reason"),
+                        F.when(stored, F.col("region")).otherwise(F.col("spelling")).alias("stored_region"))

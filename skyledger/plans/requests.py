@@ -52,6 +52,12 @@ def page_batch_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return RQ.page_batch_daily(parsed_requests(spark, source_dir), stored_daily(spark, source_dir))
 
 
+def explain_empty_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why logged lookups found nothing, to tell missing data from clients' mistakes."""
+    parsed = parsed_requests(spark, source_dir)
+    return RQ.explain_empty_lookups(parsed, stored_daily(spark, source_dir), stored_yearly(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -127,3 +133,23 @@ SELECT q.request_id, q.route, q.valid,
        END AS BIGINT) AS n_rows
 FROM q
 """
+
+EXPLAIN_EMPTY_LOOKUPS_SQL = f"""
+WITH s AS (SELECT region, min(temperature_recorded_date) AS first, max(temperature_recorded_date) AS last
+           FROM ({STORED_DAILY_SQL}) GROUP BY region),
+q AS (SELECT p.* FROM ({PARSE_API_REQUESTS_SQL}) p JOIN ({ANSWER_API_REQUESTS_SQL}) a USING (request_id)
+      WHERE p.valid AND p.route IN ('daily_lookup', 'yearly_lookup') AND a.n_rows = 0),
+k AS (SELECT q.*, s.region AS same, s.first, s.last,
+             CASE WHEN regexp_full_match(q.day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(q.day AS DATE) END AS date,
+             CASE WHEN regexp_full_match(q.year, '[0-9]{{4}}') THEN CAST(q.year AS INTEGER) END AS y,
+             (SELECT min(o.region COLLATE "C") FROM s o
+              WHERE lower(trim(split_part(o.region, '.', 1), ' ')) = lower(trim(split_part(q.region, '.', 1), ' '))) AS other
+      FROM q LEFT JOIN s ON s.region = q.region)
+SELECT request_id, route, region,
+       CASE WHEN same IS NULL AND other IS NOT NULL THEN 'other_spelling' WHEN same IS NULL THEN 'unknown_station'
+            WHEN date IS NULL AND y IS NULL THEN 'bad_date'
+            WHEN date < first OR date > last OR y < year(first) OR y > year(last) THEN 'outside_period'
+            ELSE 'no_reading' END AS reason,
+       coalesce(same, other) AS stored_region
+FROM k
+"""
