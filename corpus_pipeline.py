@@ -10,7 +10,7 @@ from skyledger.llm.line_dedup import remove_repeated_lines
 from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import fit_quality, quality_score
-from skyledger.llm.repetition import repeats_itself, repetition_measures
+from skyledger.llm.repetition import LEAST_WORDS, mostly_short_repeats, repeats_itself, repetition_measures
 from skyledger.llm.similarity import keep
 
 
@@ -22,9 +22,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 
 def keep_varied_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The documents that don't repeat themselves; short ones stay."""
+    """The documents that don't repeat themselves, in long runs or, from ``LEAST_WORDS`` words on, in short ones."""
     measured = docs.withColumn("measured_", repetition_measures(docs["text"]))
-    return measured.where(~repeats_itself(measured["measured_"])).select(*docs.columns)
+    of = measured["measured_"]
+    repeated = repeats_itself(of) | ((of["n_words"] >= LEAST_WORDS) & mostly_short_repeats(of))
+    return measured.where(~repeated).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

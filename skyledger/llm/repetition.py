@@ -17,6 +17,7 @@ from skyledger.llm.columns import EXACT_CODES, GAP, ODD, find_words, mix, row_nu
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 LEAST_RUN = 10
+LEAST_WORDS = 50
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeated_words", "longest_repeat")
 
 
@@ -125,6 +126,11 @@ def repeats_itself(measured: Column, most_covered: float = 0.3, longest_run: int
     return (measured["repeated_words"] > most_covered * measured["n_words"]) | (measured["longest_repeat"] > longest_run)
 
 
+def mostly_short_repeats(measured: Column) -> Column:
+    """Whether over half of the words are in runs of three that the text holds twice."""
+    return 100 * measured["n_repeat_words"] > 50 * measured["n_words"]
+
+
 def repetition_rules(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id``, the measures of ``COLUMNS``, ``base_failed`` and ``kept`` for every whole text.
 
@@ -134,5 +140,5 @@ def repetition_rules(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     """
     measured = docs.select(docs[key].cast("long").alias("doc_id"), repetition_measures(docs[text]).alias("of"))
     of = measured["of"]
-    failed = (of["n_words"] < 50) | (100 * of["n_repeat_words"] > 50 * of["n_words"])
+    failed = (of["n_words"] < LEAST_WORDS) | mostly_short_repeats(of)
     return measured.select("doc_id", "of.*", failed.alias("base_failed"), (~failed & ~repeats_itself(of)).alias("kept"))

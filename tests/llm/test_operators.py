@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyledger.llm import bpe, likelihood, line_dedup, near_duplicates, neighbours, packing, quality, repetition, token_counts, url_filters
 from skyledger.llm.columns import text_blocks, utf8
 
@@ -115,6 +116,14 @@ def test_repetition_measures():
         assert list(measured[4:]) == [*covered, max(longest, default=0)] and measured[0] == len(words)
 
 
+def test_corpus_keeps_varied_text_only(spark):
+    varied = " ".join(f"word{i}" for i in range(60))
+    stuttered = " ".join(f"word{i} " * 7 for i in range(10))
+    rows = [(1, varied), (2, stuttered), (3, "a few words"), (4, None), (5, f"{varied} {varied}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row["doc_id"] for row in corpus_pipeline.keep_varied_text(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_token_counts_equal_greedy_matching():
     pieces = ["▁a", "▁", "ab", "a", "b", "abab", "ba", "babb", "▁ab", "c", "cabx"]
     dice = random.Random(4)
