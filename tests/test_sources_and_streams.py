@@ -19,7 +19,7 @@ from skyledger.schemas import SUMMARY_SCHEMA
 from skyledger.plans.streams import STREAM_YEARLY_SUMMARY_SQL
 from skyledger.sources import downloads as DL
 from skyledger.sources import exports as EX
-from skyledger.sources.landing import read_landing, write_landing
+from skyledger.sources.landing import read_landing, read_station_files, write_landing, write_station_files
 from skyledger.sources.links import anchor_hrefs
 from tests.conftest import duck, rows, source
 
@@ -156,3 +156,13 @@ def test_batch_run_is_repeatable(spark, scratch):
     second = rows(weather_etl_run(spark, src, scratch).collect())
     assert first == second and len(first) > 0
     assert duck(src).execute(f"SELECT count(*) FROM ({YEARLY_SUMMARY_SQL})").fetchall()[0][0] > 0
+
+
+def test_large_station_files_are_split_and_keep_their_name(spark, scratch):
+    names = ["007", "a b%20=c.csv", "1e3"]
+    made_up = [(f"2015-01-{i % 28 + 1:02}", str(i), None, " 1 ", names[max(0, i - 397)]) for i in range(400)]
+    raw = spark.createDataFrame(made_up, "date string, max_temp_C string, min_temp_C string, precipitation_MM string, filename string")
+    write_station_files(raw, f"{scratch}/files")
+    back = read_station_files(spark, f"{scratch}/files", in_folders=True)
+    assert rows(back.collect()) == rows(made_up)
+    assert back.where("filename = '007'").select("_metadata.file_path").distinct().count() > 1
