@@ -10,32 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import distinct_by_row, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import FULL_SCHEMA, bucket_counts, describe_sets, fingerprints, full_sets, keep, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, PERCENT, bucket_counts, describe_sets, fingerprints, full_sets, keep, similar_groups
 
 WIDTH = 5
 
 
 def line_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the lines of at least ``WIDTH`` words: text number, line number, and their distinct shingles."""
+    """For the lines that hold a word: text number, line number, and their distinct shingles."""
     for rows, data, offsets in text_blocks(texts):
         bounds = np.unique(np.concatenate((np.flatnonzero(data == 10) + 1, offsets)))
         text = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         number = np.arange(len(text)) - np.searchsorted(text, text)
         words, of_line = word_hashes(data, bounds)
-        long = np.diff(of_line) >= WIDTH
         tokens, of_line = distinct_by_row(*shingle_hashes(words, of_line, WIDTH))
-        kept = np.repeat(long, np.diff(of_line))
-        yield rows.start + text[long], number[long], tokens[kept], np.concatenate(([0], np.cumsum(np.diff(of_line)[long])))
+        held = np.diff(of_line) > 0
+        yield rows.start + text[held], number[held], tokens, np.concatenate(([0], of_line[1:][held]))
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` with the lines gone from ``text`` that nearly repeat an earlier one.
 
-    A line is the set of its five-word shingles, ``A`` to ``Z`` in lower case. Lines with a Jaccard
-    similarity of 0.8 or more are linked; of the lines that links join, the first stays, by the id
-    of the text and then by its place there. Lines of under five words stay. Every row stays, with
-    all its columns; a text may end up empty, and null stays null. Rows without an id are left
-    alone, and rows that repeat an id are edited alike.
+    A line is the set of its five-word shingles, ``A`` to ``Z`` in lower case; a shorter line is one
+    shingle. Lines with a Jaccard similarity of 0.8 or more are linked; of the lines that links
+    join, the first stays, by the id of the text and then by its place there. Lines without words
+    stay. Every row stays, with all its columns; a text may end up empty, and null stays null. Rows
+    without an id are left alone, and rows that repeat an id are edited alike.
     """
     texts = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text")).where("doc_id is not null")
     counts = bucket_counts(texts.select("text"), lambda batch: (tokens for _, _, tokens, _ in line_sets(batch.column(0))))
@@ -52,7 +51,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_lines(texts, ids)
 
-    groups = similar_groups(lines.dropDuplicates(["id"]), sets)
+    # of smaller sets, one token more or less is too much: only equal ones are similar, and those share an id
+    several = lines.where(F.col("size") >= PERCENT / (100 - PERCENT))
+    groups = similar_groups(several.dropDuplicates(["id"]), sets)
     places = lines.select("doc_id", "number", "id").join(groups, F.col("id") == F.col("node"), "left")
     places = places.select(F.struct("doc_id", "number").alias("place"), F.coalesce("component", "id").alias("line"))
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -99,10 +99,10 @@ def test_later_lines_go(spark):
     dice = random.Random(5)
     line = " ".join("".join(dice.choices("abcdef", k=5)) for _ in range(60))
     near, short = line + " end", "a b"
-    rows = [(1, f"{line}\n{short}"), (2, f"{short}\n{near}\nquite another line of words here"), (3, None), (None, line), (4, "")]
+    rows = [(1, f"{line}\n\n{short}"), (2, f"{short}\n{near}\n\n \na b c\nquite another line of words here"), (3, None), (None, line), (4, ""), (5, "A  b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("gone", F.lit(1))
     got = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got == {1: f"{line}\n{short}", 2: f"{short}\nquite another line of words here", 3: None, None: line, 4: ""}
+    assert got == {1: f"{line}\n\n{short}", 2: "\n \na b c\nquite another line of words here", 3: None, None: line, 4: "", 5: ""}
 
 
 def test_repetition_measures():
