@@ -81,11 +81,11 @@ def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[sli
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the offsets of each row's words among them."""
+def find_words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the offsets of each row's words among them. ``gap`` marks the bytes between words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~GAP[data]
+    inside = ~gap[data]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -96,9 +96,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = GAP) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the offsets of each row's words."""
-    starts, ends, rows = find_words(data, offsets)
+    starts, ends, rows = find_words(data, offsets, gap)
     return span_hashes(BYTE_CODES[data], starts, ends), rows
 
 

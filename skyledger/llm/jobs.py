@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import encode_texts, vocabulary
+from skyledger.llm.decontamination import benchmark_passages
 from skyledger.llm.likelihood import score_texts
 from skyledger.llm.line_dedup import remove_repeated_lines
 from skyledger.llm.near_duplicates import near_duplicate_groups
@@ -135,3 +136,12 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, to watch how crowded the space is."""
     vectors = table(spark, source, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Which benchmark items every document repeats, and how many of its words lie in their passages."""
+    found = benchmark_passages(table(spark, source, "documents"), table(spark, source, "benchmark"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
