@@ -83,16 +83,17 @@ def temperature_trends(daily: DataFrame) -> DataFrame:
     Departures needn't be built: within a month they vary with the date as
     the readings do, so the months' covariances add up to the station's.
     """
-    date = F.unix_date(DAY)
+    # whole numbers, so that nothing is lost where large sums nearly cancel out
+    date = F.unix_date(DAY).cast("decimal(12,0)")
     months, stations = [], []
     for name, measure in (("high", "max_temp_in_C"), ("low", "min_temp_in_C")):
-        x = F.when(F.col(measure).isNotNull(), date).cast("decimal(12,0)")
-        n = F.count(measure)
-        months += [
-            n.alias(f"n_{name}"), F.sum(x).alias(f"x_{name}"), F.sum(x * x).alias(f"xx_{name}"),
-            (n * F.covar_pop(date.cast("double"), F.col(measure).cast("double"))).alias(f"xy_{name}")]
-        count, total = F.sum(f"n_{name}"), F.sum(f"x_{name}").cast("double")
-        spread = F.sum(f"xx_{name}").cast("double") - total * total / count
-        slope = F.when(count >= 2, F.sum(f"xy_{name}") / spread * DAYS_PER_DECADE)
+        x = F.when(F.col(measure).isNotNull(), date)
+        y = (F.col(measure) * 100).cast("decimal(18,0)")
+        n, sum_x = F.count(measure), F.sum(x)
+        apart = n * F.sum(x * y) - sum_x * F.sum(y)
+        months += [n.alias(f"n_{name}"), sum_x.alias(f"x_{name}"), F.sum(x * x).alias(f"xx_{name}"), (apart.cast("double") / n).alias(f"xy_{name}")]
+        count, total = F.sum(f"n_{name}"), F.sum(f"x_{name}")
+        spread = (count * F.sum(f"xx_{name}") - total * total).cast("double") / count
+        slope = F.when(count >= 2, F.sum(f"xy_{name}") / spread * (DAYS_PER_DECADE / 100))
         stations += [count.alias(f"n_{name}"), slope.alias(f"{name}_trend")]
     return daily.groupBy("region", F.month(DAY).alias("month")).agg(*months).groupBy("region").agg(*stations)
