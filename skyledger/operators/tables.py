@@ -89,9 +89,18 @@ def read_yearly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(YEARLY_SCHEMA).parquet(path).select(*YEARLY_COLUMNS)
 
 
-def _max_rowid(table: DataFrame) -> int:
-    value = table.agg(F.max("rowid")).first()[0]
-    return int(value or 0)
+def highest_rowid(table: DataFrame) -> int:
+    """The highest id of a stored table: ids have no gaps, so it is the number of rows, which Parquet's footers tell."""
+    return table.count()
+
+
+def stored_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """``year``, ``w_key`` and the mark ``_stored`` of stored rows in the years of ``batch``.
+
+    Calendar years are few; naming them spares the scan all other year folders.
+    """
+    years = [row["year"] for row in batch.where(F.col("year").isNotNull()).select("year").distinct().collect()]
+    return stored.where(F.col("year").isin(years)).select("year", "w_key", F.lit(True).alias("_stored"))
 
 
 def _write_daily(rows: DataFrame, path: str, columns: list[str], mode: str = "append") -> None:
@@ -167,22 +176,20 @@ def append_daily(
     rank = F.struct(
         F.struct(*first, *nulls_last(*MEASURES, "file_name")).alias("o"),
         F.struct(*columns).alias("p"))
-    picked = (staged.select(*columns, accepted_key.alias("_key"), reject_key.alias("_reject"))
-              .groupBy("_key", "_reject")
-              .agg(F.min(rank).alias("_b"), F.count(F.lit(1)).alias("copies"))
+    # exact repeats first: a hash aggregation, so that only what is left has to be sorted by key
+    distinct = (staged.select(*columns, accepted_key.alias("_key"), reject_key.alias("_reject"))
+                .groupBy("_key", "_reject", *columns).agg(F.count(F.lit(1)).alias("copies")))
+    pinned = (distinct.groupBy("_key", "_reject")
+              .agg(F.min(rank).alias("_b"), F.sum("copies").alias("copies"))
               .select(*[F.col(f"_b.p.{c}").alias(c) for c in columns], "copies")
               .withColumn("year", F.year("temperature_recorded_date"))
-              .drop(*carry))
+              .drop(*carry).checkpoint(eager=True))
     exists = path_exists(spark, path)
     if exists:
         stored = spark.read.schema(schema).parquet(path)
-        # Joining on (year, w_key) lets dynamic partition pruning skip year
-        # folders the batch does not touch; rejects (no year) never match.
-        stored_keys = stored.select("year", "w_key").withColumn("_stored", F.lit(True))
-        picked = picked.join(stored_keys, ["year", "w_key"], "left")
+        pinned = pinned.join(stored_keys(stored, pinned), ["year", "w_key"], "left").checkpoint(eager=True)
     else:
-        picked = picked.withColumn("_stored", F.lit(None).cast("boolean"))
-    pinned = picked.checkpoint(eager=True)
+        pinned = pinned.withColumn("_stored", F.lit(None).cast("boolean"))
     best = pinned.where(F.col("reason").isNull()).drop("reason", "copies")
     skipped = best.where(F.col("_stored")).count() if exists else 0
     if skipped and on_conflict == "error":
@@ -191,7 +198,7 @@ def append_daily(
     if rejects_path is not None:
         n_rejected = write_rejects(pinned.where(F.col("reason").isNotNull()), rejects_path)
     new = best.where(F.col("_stored").isNull()).drop("_stored")
-    start = _max_rowid(stored) + 1 if exists else 1
+    start = highest_rowid(stored) + 1 if exists else 1
     # counting the pinned rows is cheap and sizes the numbering tasks; with_rowid
     # pins its range-sorted rows too, so the write re-reads that checkpoint
     added = new.count()
@@ -266,7 +273,7 @@ def append_yearly(spark: SparkSession, path: str, summary: DataFrame) -> LoadRep
     skipped = flagged.where(F.col("_stored")).count()
     new = flagged.where(F.col("_stored").isNull()).drop("_stored")
     added = new.count()
-    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1, num_partitions=id_partitions(spark, added))
+    numbered = with_rowid(new, YEARLY_ORDER, start=highest_rowid(stored) + 1, num_partitions=id_partitions(spark, added))
     if added:
         _write_yearly(numbered, path, "append")
     return LoadReport(added=added, skipped=skipped, rejected=rejected)
@@ -294,10 +301,10 @@ def upsert_yearly(spark: SparkSession, daily_path: str, yearly_path: str, touche
     matched = fresh.join(ids, "w_key", "left").checkpoint(eager=True)
     updated = matched.where(F.col("rowid").isNotNull())
     new = matched.where(F.col("rowid").isNull()).drop("rowid")
-    numbered = with_rowid(new, YEARLY_ORDER, start=_max_rowid(stored) + 1, num_partitions=id_partitions(spark, new.count()))
+    numbered = with_rowid(new, YEARLY_ORDER, start=highest_rowid(stored) + 1, num_partitions=id_partitions(spark, new.count()))
     years = touched.select(F.col("year").alias("avg_year")).distinct()
     same_years = stored.join(years, "avg_year", "left_semi")
-    untouched = same_years.join(fresh.select("w_key"), "w_key", "left_anti")
+    untouched = same_years.join(matched.select("w_key"), "w_key", "left_anti")
     merged = (untouched.select(*YEARLY_COLUMNS)
               .unionByName(updated.select(*YEARLY_COLUMNS))
               .unionByName(numbered.select(*YEARLY_COLUMNS)))

@@ -123,3 +123,21 @@ def test_normals_prune_columns_and_combine_before_the_shuffle(spark):
     scans = [line for line in departures.splitlines() if line.startswith("(") and "Scan parquet" in line]
     assert len(scans) == 2
 
+
+def test_an_append_reads_only_the_years_of_its_batch(spark, scratch):
+    path, days = f"{scratch}/daily", cleaned_readings(spark, source("sf0.001"))
+    TB.load_daily(spark, path, days)
+    batch = days.where(F.year("temperature_recorded_date").isin(1990, 1991)).withColumn("year", F.year("temperature_recorded_date"))
+    keys = TB.stored_keys(TB.read_daily(spark, path), batch)
+    read = {f.split("year=")[1].split("/")[0] for f in keys.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    scan = plan_of(keys).split("PartitionFilters")[1].split("\n")[0]
+    assert read == {"1990", "1991"} and "year" in scan and "1990" in scan
+
+
+def test_a_load_collapses_repeats_by_hashing(spark, scratch, monkeypatch):
+    plans = []
+    pin = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: (plans.append(plan_of(df)), pin(df, eager))[1])
+    TB.load_daily(spark, f"{scratch}/daily", cleaned_readings(spark, source("sf0.001")))
+    steps = [line for line in plans[0].splitlines() if "Aggregate" in line and line.startswith("(")]
+    assert "HashAggregate" in steps[0] and "SortAggregate" not in steps[0]
