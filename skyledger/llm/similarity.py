@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,33 @@ SHARDS = 64
 SKETCH_BITS = 1024
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+KEPT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to the session's shared folder and read back, so that no work is repeated."""
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """The rows written to the session's shared folder and read back, so that no work is repeated.
+
+    Once they are written, nobody needs the shuffle files behind them any more, so Spark removes
+    those at once.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    kept = spark.read.parquet(path)
+    KEPT[kept] = path
+    return kept
+
+
+def forget(kept: DataFrame) -> None:
+    """Delete the folder that ``keep`` wrote for exactly this DataFrame, after its last use."""
+    path = kept.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(KEPT.pop(kept))
+    path.getFileSystem(kept.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = BUCKET_BITS) -> np.ndarray:
@@ -142,6 +165,7 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
         edges = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least"))
+        passed = edges_kept
         edges = keep(edges.where("a <> b").distinct(), "links")
 
 
@@ -170,13 +194,17 @@ def similar_groups(described: DataFrame, sets: Callable[[DataFrame], DataFrame])
     ``described`` has ``id``, ``size`` and ``prefix`` of each set, once; ``sets`` gives the rows of
     ``FULL_SCHEMA`` for a table of ids.
     """
-    prefixes = prefix_rows(keep(described.select("id", "size", "prefix"), "prefixes"))
-    often = prefixes.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    whole = keep(described.select("id", "size", "prefix"), "prefixes")
+    prefixes = prefix_rows(whole)
+    often = keep(prefixes.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "often")
     met = keep(prefixes.join(often, "token"), "met")
+    forget(whole)
+    forget(often)
     tokens = keep(sets(met.select("id").distinct()), "sets")
 
     shared = met.groupBy("id").agg(F.sum("sets").alias("shared"))
     grouped = keep(met.drop("sets").join(shared, "id").withColumn("of", F.col("id")), "groups")
+    forget(met)
     sizes = F.col("size_a"), F.col("size_b")
     near = (100 * sizes[0] >= PERCENT * sizes[1]) & (100 * sizes[1] >= PERCENT * sizes[0])
     # at the first token that two similar sets share, so many must be left in both
@@ -196,7 +224,8 @@ def similar_groups(described: DataFrame, sets: Callable[[DataFrame], DataFrame])
         # a set joins its hub's group, or the one that its hub joins; links lead from it to all of that group
         above = found.select(F.col("a").alias("b"), F.col("of_b").alias("above"))
         joins = found.join(above, "b", "left").select(F.col("a").alias("id"), F.coalesce("above", "of_b").alias("joined"))
-        grouped = keep(grouped.join(joins, "id", "left").withColumn("of", F.coalesce("joined", "of")).drop("joined"), "groups")
+        passed, grouped = grouped, keep(grouped.join(joins, "id", "left").withColumn("of", F.coalesce("joined", "of")).drop("joined"), "groups")
+        forget(passed)
 
     sketch = lambda end: tokens.select(F.col("id").alias(f"id_{end}"), F.col("sketch").alias(f"sketch_{end}"))
     others = grouped.join(largest_groups(grouped, "token"), "token").where("of <> main.of")
@@ -208,5 +237,7 @@ def similar_groups(described: DataFrame, sets: Callable[[DataFrame], DataFrame])
     ends = [F.struct(F.col(f"id_{end}").alias("id"), F.col(f"size_{end}").alias("size")) for end in "ab"]
     pairs = meet.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
-    links.append(verified(pairs, tokens).select("a", "b"))
+    links.append(keep(verified(pairs, tokens).select("a", "b"), "links"))
+    forget(grouped)
+    forget(tokens)
     return components(reduce(DataFrame.union, links))
