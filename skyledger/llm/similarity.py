@@ -164,9 +164,10 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
-        edges = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least"))
-        passed = edges_kept
-        edges = keep(edges.where("a <> b").distinct(), "links")
+        hung = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least"))
+        passed = edges
+        edges = keep(hung.where("a <> b").distinct(), "links")
+        forget(passed)
 
 
 def verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
