@@ -53,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     # of smaller sets, one token more or less is too much: only equal ones are similar, and those share an id
     several = lines.where(F.col("size") >= PERCENT / (100 - PERCENT))
-    groups = similar_groups(several.dropDuplicates(["id"]), sets)
+    groups = similar_groups(keep(several.dropDuplicates(["id"]).select("id", "size", "prefix"), "prefixes"), sets)
     places = lines.select("doc_id", "number", "id").join(groups, F.col("id") == F.col("node"), "left")
     places = places.select(F.struct("doc_id", "number").alias("place"), F.coalesce("component", "id").alias("line"))
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")

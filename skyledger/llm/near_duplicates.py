@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ODD, distinct_by_row, mix, shingle_hashes, text_blocks, word_hashes
-from skyledger.llm.similarity import FULL_SCHEMA, SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, full_sets, keep, similar_groups
+from skyledger.llm.similarity import FULL_SCHEMA, SET_COLUMNS, SET_SCHEMA, bucket_counts, describe_sets, forget, full_sets, keep, similar_groups
 
 WIDTH = 5
 
@@ -39,12 +39,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
             for rows, tokens, offsets in shingle_sets(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *describe_sets(tokens, offsets, rarity.value)], ["doc_id", *SET_COLUMNS])
 
-    described = keep(texts.mapInArrow(describe, f"doc_id long, {SET_SCHEMA}"), "shingles")
+    shingled = keep(texts.mapInArrow(describe, f"doc_id long, {SET_SCHEMA}"), "shingles")
     prints = ["print1", "print2"]
+    described = keep(shingled.select("doc_id", "size", *prints), "sizes")
     filled = described.where("size > 0 and doc_id is not null")
     equal = filled.groupBy(*prints).agg(F.min("doc_id").alias("first"))
     copies = filled.select("doc_id", *prints).join(equal, prints).select(F.col("doc_id").alias("node"), "first").distinct()
-    one_each = filled.join(equal, prints).where("doc_id = first").dropDuplicates(["doc_id", *prints]).withColumnRenamed("doc_id", "id")
+    firsts = shingled.where("size > 0").join(equal, prints).where("doc_id = first").dropDuplicates(["doc_id", *prints])
+    one_each = keep(firsts.select(F.col("doc_id").alias("id"), "size", "prefix"), "prefixes")
+    forget(shingled)
 
     def sets(ids: DataFrame) -> DataFrame:
         return fetch_sets(texts, ids)

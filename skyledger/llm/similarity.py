@@ -192,14 +192,13 @@ def largest_groups(grouped: DataFrame, *keys: str) -> DataFrame:
 def similar_groups(described: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component`` of every set that is similar to another one.
 
-    ``described`` has ``id``, ``size`` and ``prefix`` of each set, once; ``sets`` gives the rows of
-    ``FULL_SCHEMA`` for a table of ids.
+    ``described`` has ``id``, ``size`` and ``prefix`` of each set, once; ``keep`` wrote it, and it is
+    forgotten after its last use. ``sets`` gives the rows of ``FULL_SCHEMA`` for a table of ids.
     """
-    whole = keep(described.select("id", "size", "prefix"), "prefixes")
-    prefixes = prefix_rows(whole)
+    prefixes = prefix_rows(described)
     often = keep(prefixes.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "often")
     met = keep(prefixes.join(often, "token"), "met")
-    forget(whole)
+    forget(described)
     forget(often)
     tokens = keep(sets(met.select("id").distinct()), "sets")
 
