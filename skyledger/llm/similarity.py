@@ -119,19 +119,19 @@ SET_SCHEMA = "size long, print1 long, print2 long, prefix array<long>"
 FULL_SCHEMA = "id long, tokens array<long>, sketch array<long>"
 
 
-def full_sets(ids: pa.Array, tokens: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+def full_sets(ids: pa.Array, tokens: np.ndarray, rows: np.ndarray, bits: int = SKETCH_BITS) -> pa.RecordBatch:
     """Rows of ``FULL_SCHEMA``. A sketch tells for parts of the hash range whether they hold an odd number of tokens."""
-    part = row_numbers(rows) * SKETCH_BITS + (tokens % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.packbits(np.bincount(part, minlength=(len(rows) - 1) * SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+    part = row_numbers(rows) * bits + (tokens % np.uint64(bits)).astype(np.int64)
+    odd = np.packbits(np.bincount(part, minlength=(len(rows) - 1) * bits).astype(np.uint8) & 1).view(np.int64)
     lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(tokens.view(np.int64)))
-    bounds = pa.array(np.arange(len(rows)) * (SKETCH_BITS // 64), pa.int32())
+    bounds = pa.array(np.arange(len(rows)) * (bits // 64), pa.int32())
     return pa.RecordBatch.from_arrays([ids, lists, pa.ListArray.from_arrays(bounds, pa.array(odd))], ["id", "tokens", "sketch"])
 
 
-def close_sketches(left: Column, right: Column, sizes: tuple[Column, Column]) -> Column:
+def close_sketches(left: Column, right: Column, sizes: tuple[Column, Column], bits: int = SKETCH_BITS) -> Column:
     """False only for sets that differ in too many tokens: each differing token turns one bit of the sketch."""
     apart = F.lit(0)
-    for k in range(SKETCH_BITS // 64):
+    for k in range(bits // 64):
         apart += F.bit_count(left[k].bitwiseXOR(right[k]))
     return enough((sizes[0] + sizes[1] - apart) / 2, *sizes)
 

@@ -105,6 +105,33 @@ def test_later_lines_go(spark):
     assert got == {1: f"{line}\n\n{short}", 2: "\n \na b c\nquite another line of words here", 3: None, None: line, 4: "", 5: ""}
 
 
+def test_lines_go_only_for_an_earlier_similar_one(spark):
+    dice = random.Random(11)
+    word = lambda: "".join(dice.choices("abcdefgh", k=4))
+    lines = []
+    for _ in range(6):
+        base = [word() for _ in range(40)]
+        for _ in range(25):
+            copy = list(base)
+            for _ in range(dice.randrange(4)):
+                copy[dice.randrange(-7, 7)] = word()
+            lines.append(" ".join(copy[dice.randrange(3) : 40 - dice.randrange(4)]))
+    common = [word() for _ in range(40)]
+    # the first two are each similar to the third, not to one another
+    lines += [" ".join(x) for x in ([*common, *"abcde"], ["v", "w", "x", "y", "z", *common], common)]
+    lines += ["a b", "A  b", "", " ", "a b c d e f g h i", "a b c d e f g h i j", "\u00e9 x"]
+    tail, lines = lines[-10:-7], lines[:-10] + lines[-7:]
+    dice.shuffle(lines)
+    lines += tail
+    rows = [(i // 7, "\n".join(lines[i : i + 7])) for i in range(0, len(lines), 7)]
+    sets = [shingles(line) for line in lines]
+    stays = [not any(a and b and 100 * len(a & b) >= 80 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    assert stays[-3:] == [True, True, False] and 20 < sum(stays) < len(lines) - 20
+    docs = spark.createDataFrame(dice.sample(rows, len(rows)), "doc_id long, text string").repartition(3)
+    got = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {k: "\n".join(line for line, stay in zip(lines[7 * k : 7 * k + 7], stays[7 * k : 7 * k + 7]) if stay) for k, _ in rows}
+
+
 def test_repetition_measures():
     dice = random.Random(2)
     texts = ["".join(dice.choices(["a", "b", " ", " ", "\n", "é#"], k=dice.randrange(70))) for _ in range(150)]
