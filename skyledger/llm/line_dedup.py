@@ -87,9 +87,10 @@ def repeats_of_earlier(distinct: DataFrame, sets: Callable[[DataFrame], DataFram
     ``distinct`` has ``id``, ``at`` (what orders the lines), ``size`` and ``prefix`` of each line,
     once. ``sets`` gives ``id``, ``tokens`` and ``sketch`` for a table of ids.
     """
-    prefixes = distinct.select("id", "at", "size", F.posexplode("prefix").alias("place", "token"))
+    prefixes = distinct.select("id", F.posexplode("prefix").alias("place", "token"))
     often = keep(prefixes.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "often")
-    met = keep(prefixes.join(often, "token"), "met")
+    # most tokens meet no other line, so the rest of each line follows only after they are gone
+    met = keep(prefixes.join(often, "token").join(distinct.select("id", "at", "size"), "id"), "met")
     forget(often)
     tokens = keep(sets(met.select("id").distinct()), "sets")
 
