@@ -14,13 +14,15 @@ from skyledger.plans import requests as Q
 from skyledger.plans import streams as ST
 from skyledger.plans import tables as T
 from skyledger.plans.inputs import raw_readings
-from skyledger.plans.readings import YEARLY_SUMMARY_SQL
-from skyledger.schemas import SUMMARY_SCHEMA
+from skyledger.plans.etl import weather_etl_run
+from skyledger.schemas import RAW_FIELDS, SUMMARY_SCHEMA
 from skyledger.plans.streams import STREAM_YEARLY_SUMMARY_SQL
 from skyledger.sources import downloads as DL
 from skyledger.sources import exports as EX
-from skyledger.sources.landing import read_landing, read_station_files, write_landing, write_station_files
+from skyledger.sources import landing
+from skyledger.sources.landing import read_headed_csv, read_landing, read_station_files, write_landing, write_station_files
 from skyledger.sources.links import anchor_hrefs
+from skyledger.streaming.jobs import read_landing_window_counts, start_landing_window_counts
 from tests.conftest import duck, rows, source
 
 _HREF = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -129,6 +131,19 @@ def test_export_round_trip_and_json_lines(spark):
     assert lines.where(~F.col("json").contains('"max_temp_in_C"') & (F.col("table") == "daily")).count() == 0
 
 
+def test_files_of_each_header_are_a_scan_of_their_own(spark, scratch, monkeypatch):
+    made_up = [(f"2015-01-{i:02}", str(i), f"-{i}") for i in range(1, 9)]
+    days = spark.createDataFrame(made_up, "date string, high string, low string")
+    for part, order in enumerate((["date", "high", "low"], ["low", "date", "high"], ["high", "date"])):
+        days.where(F.dayofmonth("date") % 3 == part).select(*order).coalesce(1).write.option("header", True).csv(f"{scratch}/files/a b[{part}]=x")
+    expected = rows((date, high, None if int(high) % 3 == 2 else low) for date, high, low in made_up)
+    reader = lambda: read_headed_csv(spark, f"{scratch}/files/*", ["date", "high", "low"])
+    assert rows(reader().collect()) == expected
+    assert "Join" not in reader()._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(landing, "MOST_LISTED", 1)
+    assert rows(reader().collect()) == expected
+
+
 def test_streams_end_where_the_batch_jobs_end(spark):
     src = source("sf0.001")
     con = duck(src)
@@ -148,14 +163,30 @@ def test_landing_windows_count_every_row_of_one_batch(spark):
     assert rows(ST.stream_landing_window_counts(spark, src).collect()) == rows(expected.collect())
 
 
-def test_batch_run_is_repeatable(spark, scratch):
-    from skyledger.plans.etl import weather_etl_run
+def test_rows_that_land_too_late_are_not_counted(spark, scratch):
+    schema = "landed_at timestamp, filename string"
+    for run, days in enumerate((["2015-01-01", "2015-01-10"], ["2015-01-01", "2015-01-10", "2015-01-09"])):
+        made_up = spark.createDataFrame([(f"{day} 12:00:00", "S1.txt") for day in days], "landed_at string, filename string")
+        made_up.select(F.col("landed_at").cast("timestamp"), "filename").coalesce(1).write.parquet(f"{scratch}/raw/run={run}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/raw/run=*")
+        start_landing_window_counts(spark, stream, f"{scratch}/counts", f"{scratch}/checkpoint").awaitTermination()
+    counts = read_landing_window_counts(spark, f"{scratch}/counts").select(F.date_format("window_start", "dd"), "n_rows")
+    assert rows(counts.collect()) == [("01", 1), ("09", 1), ("10", 2)]
 
+
+def test_batch_run_stores_the_years_of_downloads_and_landed_rows(spark, scratch):
     src = source("sf0.001")
     first = rows(weather_etl_run(spark, src, scratch).collect())
-    second = rows(weather_etl_run(spark, src, scratch).collect())
-    assert first == second and len(first) > 0
-    assert duck(src).execute(f"SELECT count(*) FROM ({YEARLY_SUMMARY_SQL})").fetchall()[0][0] > 0
+    assert first == rows(weather_etl_run(spark, src, scratch).collect())
+    con = duck(src)
+    con.register("landed", D.land_fetched_bodies(spark, src).select(*RAW_FIELDS).toArrow())
+    con.register("listed", D.discover_station_files(spark, src).select("filename").toArrow())
+    con.execute(f"""CREATE TEMP TABLE used AS
+        WITH fresh AS (SELECT * FROM landed WHERE filename IN (SELECT filename FROM listed))
+        SELECT *, NULL::TIMESTAMPTZ AS landed_at FROM fresh UNION ALL
+        SELECT {", ".join(RAW_FIELDS)}, landed_at FROM raw_readings r WHERE NOT EXISTS (SELECT 1 FROM fresh WHERE fresh.filename = r.filename)""")
+    expected = con.execute(T.yearly_table_sql(T.STORED_DAILY_SQL).replace("raw_readings", "used"))
+    assert first == rows(expected.fetchall())
 
 
 def test_large_station_files_are_split_and_keep_their_name(spark, scratch):
