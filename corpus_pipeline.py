@@ -23,10 +23,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def keep_varied_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The documents that don't repeat themselves, in long runs or, from ``LEAST_WORDS`` words on, in short ones."""
-    measured = docs.withColumn("measured_", repetition_measures(docs["text"]))
-    of = measured["measured_"]
+    measured = docs.select(F.struct(*docs.columns).alias("document"), repetition_measures(docs["text"]).alias("measures"))
+    of = measured["measures"]
     repeated = repeats_itself(of) | ((of["n_words"] >= LEAST_WORDS) & mostly_short_repeats(of))
-    return measured.where(~repeated).select(*docs.columns)
+    return measured.where(~repeated).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
