@@ -147,8 +147,8 @@ def test_corpus_keeps_varied_text_only(spark):
     varied = " ".join(f"word{i}" for i in range(60))
     stuttered = " ".join(f"word{i} " * 7 for i in range(10))
     rows = [(1, varied), (2, stuttered), (3, "a few words"), (4, None), (5, f"{varied} {varied}")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {row["doc_id"] for row in corpus_pipeline.keep_varied_text(spark, docs, "").collect()} == {1, 3, 4}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("measures", F.lit("own")).withColumn("measured_", F.lit("own"))
+    assert {tuple(row) for row in corpus_pipeline.keep_varied_text(spark, docs, "").collect()} == {(*rows[i], "own", "own") for i in (0, 2, 3)}
 
 
 def test_token_counts_equal_greedy_matching():
