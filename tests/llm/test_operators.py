@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skyledger.llm import bpe, likelihood, line_dedup, near_duplicates, neighbours, packing, quality, repetition, token_counts, url_filters
+from skyledger.llm import bpe, contexts, likelihood, line_dedup, near_duplicates, neighbours, packing, quality, repetition, token_counts, url_filters
 from skyledger.llm.columns import text_blocks, utf8
 
 SCHEMA = "doc_id long, text string, size long, component string"  # two columns clash with names used inside
@@ -231,27 +231,37 @@ def test_likelihood_counts_every_word(docs, texts):
 
 def test_chances_of_all_next_words_add_up_to_one():
     dice = np.random.default_rng(8)
-    ways = 1 << likelihood.PATH_BITS
+    ways = 1 << contexts.PATH_BITS
     seen = dice.integers(0, 2**64, 300, dtype=np.uint64)[dice.zipf(1.3, 20_000) % 300]
-    nodes = np.bincount((seen >> np.uint64(64 - likelihood.PATH_BITS)).astype(np.int64), minlength=ways).astype(np.float32)
-    levels = [nodes]
+    levels = [np.bincount((seen >> np.uint64(64 - contexts.PATH_BITS)).astype(np.int64), minlength=ways)]
     while len(levels[0]) > 1:
         levels.insert(0, levels[0].reshape(-1, 2).sum(axis=1))
-    mixture = likelihood.WordMixture(np.concatenate([[0], *levels]), np.zeros(len(likelihood.CONTEXTS) << likelihood.SLOT_BITS, np.uint32))
-    text = likelihood.followers(seen, np.array([0, len(seen)]))
-    likelihood.vote(mixture.votes, *text)
-    mixture.learn(*text)
-    every = np.empty((ways, 3), np.uint64)
-    every[:, :2] = seen[:2]
-    every[:, 2] = np.arange(ways, dtype=np.uint64) << np.uint64(64 - likelihood.PATH_BITS)
-    paths, slots = likelihood.followers(every.ravel(), np.arange(ways + 1) * 3)
-    assert (0.5 ** mixture.bits(paths[2::3], slots[:, 2::3])).sum() == pytest.approx(1, abs=1e-3)
-
-
-def test_majority_votes():
-    word, other = (np.array([path << likelihood.LEAD_BITS | lead], np.uint32) for path, lead in ((5, 3), (9, 2)))
-    assert likelihood.merged(word, word) == (5 << likelihood.LEAD_BITS | 6)
-    assert likelihood.merged(word, other) == likelihood.merged(other, word) == (5 << likelihood.LEAD_BITS | 1)
+    mixture = contexts.ContextMixture(np.concatenate([[0], *levels]))
+    _, keys = contexts.context_keys(seen, np.array([0, len(seen)]), np.ones(len(seen), np.int64), 1)
+    keys, times = np.unique(keys, return_counts=True)
+    mixture.price(keys, times)
+    context = keys[np.argmax(times)] >> np.uint64(contexts.PATH_BITS)
+    every = context << np.uint64(contexts.PATH_BITS) | np.arange(ways, dtype=np.uint64)
+    followed = np.zeros(ways, np.int64)
+    own = keys >> np.uint64(contexts.PATH_BITS) == context
+    followed[(keys[own] & np.uint64(ways - 1)).astype(np.int64)] = times[own]
+    assert (0.5 ** (mixture.price(every, followed) / contexts.FRACTION)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_counts_under_each_start_of_a_path():
+    keys = np.unique(np.random.default_rng(3).integers(0, 5, 60, dtype=np.uint64) << np.uint64(17) | np.arange(60, dtype=np.uint64) % np.uint64(7))
+    times = np.arange(len(keys))
+    counts = contexts.counts_under(keys, times)
+    for depth in range(contexts.PATH_BITS + 1):
+        begun = [int(key) >> contexts.PATH_BITS - depth for key in keys]
+        assert counts[depth].tolist() == [sum(n for other, n in zip(begun, times) if other == own) for own in begun]
+
+
+def test_likelihood_is_the_same_however_rows_are_cut(docs, monkeypatch):
+    monkeypatch.setattr(likelihood, "PART_BYTES", 5_000)  # several parts and blocks even for few rows
+    scored = [likelihood.score_texts(docs.repartition(n), docs["doc_id"] % 3 != 0) for n in (1, 5)]
+    one, five = ({row["doc_id"]: row["score"] for row in rows.collect()} for rows in scored)
+    assert one.keys() == five.keys() and all(one[key] == pytest.approx(five[key], abs=1e-6) for key in one)
 
 
 def test_familiar_passages_are_likelier(spark):
