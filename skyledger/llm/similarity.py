@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ODD, gather_runs, mix, pack, row_numbers, unpack
-from skyledger.workspace import scratch_folder
+from skyledger.workspace import forget, keep
 
 PERCENT = 80
 BUCKET_BITS = 22
@@ -32,35 +31,6 @@ SHARDS = 64
 SKETCH_BITS = 1024
 
 
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-KEPT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to the session's shared folder and read back, so that no work is repeated.
-
-    Once they are written, nobody needs the shuffle files behind them any more, so Spark removes
-    those at once.
-    """
-    spark = df.sparkSession
-    path = scratch_folder(spark, label)
-    before = spark.conf.get(CLEAN_UP, "false")
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
-    kept = spark.read.parquet(path)
-    KEPT[kept] = path
-    return kept
-
-
-def forget(kept: DataFrame) -> None:
-    """Delete the folder that ``keep`` wrote for exactly this DataFrame, after its last use."""
-    path = kept.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(KEPT.pop(kept))
-    path.getFileSystem(kept.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = BUCKET_BITS) -> np.ndarray:
     """How many of all the hashes fall into each of ``2**bits`` equal ranges.
 

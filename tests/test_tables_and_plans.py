@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import io
+import os
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from skyledger.operators.keys import with_rowid
 from skyledger.plans import readings as P
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.stored import stored_daily, stored_yearly
+from skyledger.workspace import forget
 from tests.conftest import source
 
 
@@ -141,3 +143,19 @@ def test_a_load_collapses_repeats_by_hashing(spark, scratch, monkeypatch):
     TB.load_daily(spark, f"{scratch}/daily", cleaned_readings(spark, source("sf0.001")))
     steps = [line for line in plans[0].splitlines() if "Aggregate" in line and line.startswith("(")]
     assert "HashAggregate" in steps[0] and "SortAggregate" not in steps[0]
+
+
+def test_a_load_moves_its_rows_once(spark):
+    batch = cleaned_readings(spark, source("sf0.001")).where("temperature_recorded_date is not null")
+    steps = [line for line in plan_of(TB._one_row_per_key(batch, 10_000, None, ())).splitlines() if line.startswith("(")]
+    assert sum(" Exchange" in line for line in steps) == 1
+    assert "HashAggregate" in next(line for line in steps if "Aggregate" in line)
+
+
+def test_an_append_leaves_no_second_copy_of_its_rows(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(TB, "forget", lambda rows: (kept.append(rows.inputFiles()), forget(rows)))
+    days = cleaned_readings(spark, source("sf0.001"))
+    TB.load_daily(spark, f"{scratch}/daily", days)
+    assert TB.append_daily(spark, f"{scratch}/daily", days).added == 0
+    assert len(kept) == 2 and not any(os.path.exists(file.removeprefix("file://")) for files in kept for file in files)
