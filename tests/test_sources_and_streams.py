@@ -129,6 +129,7 @@ def test_export_round_trip_and_json_lines(spark):
     assert lines.where(F.col("table") == "yearly").count() == T.load_yearly_table(spark, src).count()
     assert lines.where(F.get_json_object("json", "$.max_temp_in_C").isNull()).count() > 0
     assert lines.where(~F.col("json").contains('"max_temp_in_C"') & (F.col("table") == "daily")).count() == 0
+    assert all(file.endswith(".json.gz") for file in lines.inputFiles())
 
 
 def test_files_of_each_header_are_a_scan_of_their_own(spark, scratch, monkeypatch):
