@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from skyledger.llm.columns import BYTE_CODES, LOWER, HashIndex, find_words, gather_runs, pack, row_numbers, span_hashes, text_blocks
 from skyledger.llm.contexts import FRACTION, PATH_BITS, ContextMixture, context_keys
 from skyledger.llm.similarity import keep
-from skyledger.llm.spelling import bit_counts, in_parts, new_mixture
+from skyledger.llm.spelling import Speller, bit_counts, in_parts
 
 PART_BYTES = 1 << 23
 MOST_FREQUENT = 1 << 19
 MOST_COUNTED = 1 << 20
-MIXING_WORDS = 40_000
 SUMMARY = ["doc_id", "training", "n", "size", "known", "base", "bits", "rare"]
 
 
@@ -131,9 +130,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     counts), ``score`` (log10 probability by the mixture) and ``bits_per_byte`` (of the words'
     bytes and one more for each token). A null or empty text is one end. One row out per row in.
 
-    All training rows are counted, and all of them teach the mixture. Only the spelling of new words
-    takes its weights from a sample, the ``MIXING_WORDS`` distinct training words with the smallest
-    hash. How the rows are cut into partitions doesn't change a score.
+    All training rows are counted, and all of them teach the mixture; the spelling of new words comes
+    from all distinct training words. How the rows are cut into partitions doesn't change a score.
     """
     spark = docs.sparkSession
     texts = docs.select(docs[key].cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), docs[text].cast("string").alias("text"))
@@ -145,12 +143,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     total, distinct = (sums["n"] or 0) + ends, sums["v"] + (ends > 0)
     smooth = float(np.log10(total + 1.0 * (distinct + 1)))
 
-    spelling = new_mixture(bit_counts(words.where(known)))
-    sample = words.where(known).orderBy(F.xxhash64("hash"), "hash").limit(MIXING_WORDS)
-    spelling.learn(pa.array([bytes(row["word"]) for row in sample.select("word").collect()], pa.binary()))
-
     nodes = path_counts(words)
-    speller, shared = spark.sparkContext.broadcast(spelling), spark.sparkContext.broadcast(nodes)
+    speller, shared = spark.sparkContext.broadcast(Speller(bit_counts(words.where(known)))), spark.sparkContext.broadcast(nodes)
     # as often as a training word is the only one of its kind, a word will be new
     new = (sums["once"] + 1) / ((sums["n"] or 0) + 2)
 

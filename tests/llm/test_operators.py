@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skyledger.llm import bpe, contexts, likelihood, line_dedup, near_duplicates, neighbours, packing, quality, repetition, token_counts, url_filters
+from skyledger.llm import bpe, contexts, likelihood, line_dedup, near_duplicates, neighbours, packing, quality, repetition, spelling, token_counts, url_filters
 from skyledger.llm.columns import text_blocks, utf8
 
 SCHEMA = "doc_id long, text string, size long, component string"  # two columns clash with names used inside
@@ -257,6 +257,28 @@ def test_counts_under_each_start_of_a_path():
         assert counts[depth].tolist() == [sum(n for other, n in zip(begun, times) if other == own) for own in begun]
 
 
+def test_spelling_counts_every_training_word(spark):
+    # made-up words; the last one alone tells what follows "zq"
+    words = [f"word{n}".encode() for n in range(300)] + [b"zqx"]
+    counts = spelling.bit_counts(spark.createDataFrame([(bytearray(word),) for word in words], "word binary").repartition(3))
+    seen = Counter((k, word[max(0, at - k):at].rjust(k, b"\0"), bits[:n], bits[n]) for word in words for at, byte in enumerate([*word, 0])
+                   for bits in [f"{byte:08b}"] for n in range(8) for k in (1, 2, 3))
+
+    def cost(word):
+        total = 0
+        for at, byte in enumerate([*word, 0]):
+            for n, bit in enumerate(bits := f"{byte:08b}"):
+                chance = 0.5
+                for k in (1, 2, 3):
+                    zero, one = (seen[k, word[max(0, at - k):at].rjust(k, b"\0"), bits[:n], b] for b in "01")
+                    chance = ((zero, one)[int(bit)] + spelling.TRUST * chance) / (zero + one + spelling.TRUST)
+                total -= math.log2(chance)
+        return total
+
+    new = [b"zqx", b"zqy", b"word1000"]
+    assert spelling.Speller(counts).bits(pa.array(new, pa.binary())) == pytest.approx([cost(word) for word in new], rel=1e-3)
+
+
 def test_likelihood_is_the_same_however_rows_are_cut(docs, monkeypatch):
     monkeypatch.setattr(likelihood, "PART_BYTES", 5_000)  # several parts and blocks even for few rows
     scored = [likelihood.score_texts(docs.repartition(n), docs["doc_id"] % 3 != 0) for n in (1, 5)]
