@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import half_away_quotient, hundredths, hundredths_to_decimal
+from skyledger.operators.keys import by_station
 
 DAY = "temperature_recorded_date"
 DAYS_PER_DECADE = 3652.5
@@ -57,7 +58,7 @@ def complete_daily_series(daily: DataFrame) -> DataFrame:
         near[f"{kind}_a"] = F.last(reading, ignorenulls=True).over(so_far)
         near[f"{kind}_b"] = F.last(reading, ignorenulls=True).over(ahead)
     until = F.coalesce(F.date_sub(F.lead(DAY).over(forward), 1), F.col(DAY))
-    filled = daily.withColumns({**near, "until": until}).withColumn("day", F.explode(F.sequence(DAY, "until")))
+    filled = by_station(daily).withColumns({**near, "until": until}).withColumn("day", F.explode(F.sequence(DAY, "until")))
     stored = F.col("day") == F.col(DAY)
 
     def value(kind: str, measure: str) -> Column:

@@ -6,8 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators import series
+from skyledger.operators import keys, series
 from skyledger.plans import series as jobs
 from tests.conftest import duck, source
 
@@ -37,6 +38,14 @@ def test_unknown_neighbours_leave_a_spell_open(spark):
         (2, 2, True, False), (5, 1, False, True), (8, 1, True, True)]
 
 
+@pytest.mark.parametrize("job", [series.complete_daily_series])
+def test_a_task_gets_a_bounded_number_of_rows(spark, monkeypatch, job):
+    # made-up days of 40 stations without rain
+    days = stored(spark, [(d, "1.00", "0.00", "0.00") for d in (1, 2)]).drop("region").crossJoin(spark.range(40).select(F.col("id").cast("string").alias("region")))
+    monkeypatch.setattr(keys, "ROWS_PER_ID_PARTITION", 80)
+    assert job(days).select(F.spark_partition_id()).distinct().count() == 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_trends_equal_the_slope_of_departures(spark, folder):
     got = {r["region"]: tuple(r)[1:] for r in jobs.temperature_trends(spark, source(folder)).collect()}
