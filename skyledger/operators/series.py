@@ -29,7 +29,7 @@ def dry_spells(daily: DataFrame) -> DataFrame:
         known = (neighbour(DAY).over(days) == F.date_add(DAY, step)) & neighbour("precipitation_CM").over(days).isNotNull()
         return ~F.coalesce(known, F.lit(False))
 
-    marked = daily.select("region", DAY, "precipitation_CM", unknown(F.lag, -1).alias("before"), unknown(F.lead, 1).alias("after"))
+    marked = by_station(daily).select("region", DAY, "precipitation_CM", unknown(F.lag, -1).alias("before"), unknown(F.lead, 1).alias("after"))
     dry = marked.where("precipitation_CM = 0")
     # within a run of days, date and row number grow alike
     run = F.date_sub(DAY, F.row_number().over(days)).alias("run")

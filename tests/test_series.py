@@ -38,7 +38,7 @@ def test_unknown_neighbours_leave_a_spell_open(spark):
         (2, 2, True, False), (5, 1, False, True), (8, 1, True, True)]
 
 
-@pytest.mark.parametrize("job", [series.complete_daily_series])
+@pytest.mark.parametrize("job", [series.complete_daily_series, series.dry_spells])
 def test_a_task_gets_a_bounded_number_of_rows(spark, monkeypatch, job):
     # made-up days of 40 stations without rain
     days = stored(spark, [(d, "1.00", "0.00", "0.00") for d in (1, 2)]).drop("region").crossJoin(spark.range(40).select(F.col("id").cast("string").alias("region")))
