@@ -7,6 +7,8 @@ one logistic unit. Training and scoring are plain numpy; Spark spreads the scori
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -102,8 +104,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TRAIN
     order = F.xxhash64("doc_id")
     # twice the bound leaves room for ids without a usable text
     chosen = marked.orderBy(order, "doc_id", "quality").limit(2 * most_texts)
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text", "quality").limit(most_texts).collect()
-    return train([r["text"] for r in rows], [r["quality"] for r in rows])
+    sample = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text", "quality").limit(most_texts)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        net = train([text for text, _ in rows], [quality for _, quality in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([net[k].tobytes()]) for k in SHAPES], list(SHAPES))
+
+    # one task trains, so that only the network reaches the driver
+    learned = sample.select("text", "quality").coalesce(1).mapInArrow(learn, ", ".join(f"{k} binary" for k in SHAPES)).collect()
+    return {k: np.frombuffer(learned[0][k], np.float32).reshape(shape) for k, shape in SHAPES.items()} if learned else train([], [])
 
 
 def quality_score(text: Column, net: Network) -> Column:

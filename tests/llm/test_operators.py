@@ -169,6 +169,15 @@ def test_token_counts_equal_greedy_matching():
     assert token_counts.PieceAutomaton(pieces).count(data, offsets[:-1], offsets[1:]).tolist() == [greedy("▁" + word) for word in words]
 
 
+def test_quality_is_learned_outside_the_driver(spark, monkeypatch):
+    fit, marks = quality.train, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    docs = spark.createDataFrame([(1, "a good text"), (2, "a bad one")], "doc_id long, text string")
+    monkeypatch.setattr(quality, "train", lambda *rows: fit(*rows) | {"bias": np.array([os.getpid()], np.float32)})
+    assert quality.fit_quality(docs, marks)["bias"][0] not in (0, os.getpid())
+    monkeypatch.undo()
+    assert not quality.fit_quality(docs, marks.where("quality > 1"))["mix"].any()
+
+
 def test_quality_on_texts_it_has_not_seen():
     dice = random.Random(6)
     good = [" ".join(dice.choices(["the", "rain", "fell", "on", "hills"], k=40)) for _ in range(200)]
