@@ -25,6 +25,12 @@ def test_compact_dates(spark, text, expected):
     assert (got.isoformat() if got else None) == expected
 
 
+# damaged dates, made up for the test
+@pytest.mark.parametrize("text", ["1985122T", "1985012\u0001", "1985 122", "198501-2", "+9850102", "-9850102", "1985010\u0662", "198501T2"])
+def test_eight_characters_that_are_no_digits_are_no_date(spark, text):
+    assert one(spark, R.compact_date, text) is None
+
+
 @pytest.mark.parametrize("text,expected", [
     ("x", None), ("", None), ("NaN", None), ("nan", None), ("M", None), ("T", None), (None, None),
     ("-9999", None), ("  -9999", None), ("-9999.0", None), ("9999", 9999),

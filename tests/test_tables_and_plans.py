@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import reads as RD
 from skyledger.operators import tables as TB
+from skyledger.operators.clean import clean_daily_readings
 from skyledger.operators.keys import with_rowid
 from skyledger.plans import readings as P
 from skyledger.plans.inputs import cleaned_readings
 from skyledger.plans.stored import stored_daily, stored_yearly
+from skyledger.schemas import RAW_SCHEMA
 from skyledger.workspace import forget
 from tests.conftest import source
 
@@ -159,3 +161,10 @@ def test_an_append_leaves_no_second_copy_of_its_rows(spark, scratch, monkeypatch
     TB.load_daily(spark, f"{scratch}/daily", days)
     assert TB.append_daily(spark, f"{scratch}/daily", days).added == 0
     assert len(kept) == 2 and not any(os.path.exists(file.removeprefix("file://")) for files in kept for file in files)
+
+
+def test_cleaning_reads_the_text_of_a_date_once(spark):
+    # a reading made up for the test
+    raw = spark.createDataFrame([("19960229", "12", "-9999", "0", "A.txt")], RAW_SCHEMA)
+    cleaned = clean_daily_readings(raw)
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count(" as date)") == 1
