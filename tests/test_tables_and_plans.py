@@ -154,6 +154,14 @@ def test_a_load_moves_its_rows_once(spark):
     assert "HashAggregate" in next(line for line in steps if "Aggregate" in line)
 
 
+def test_a_large_load_sorts_its_rows_once_and_hashes_none(spark):
+    batch = cleaned_readings(spark, source("sf0.001")).where("temperature_recorded_date is not null")
+    small, large = (TB._one_row_per_key(batch, rows, None, ()) for rows in (10_000, 600_000_000))
+    steps = [line.split(") ", 1)[1].split(" (")[0].strip() for line in plan_of(large).splitlines() if line.startswith("(")]
+    assert "HashAggregate" not in steps and steps.count("Sort") == 1 and steps.count("Exchange") == 1
+    assert sorted(large.collect(), key=str) == sorted(small.collect(), key=str)
+
+
 def test_an_append_leaves_no_second_copy_of_its_rows(spark, scratch, monkeypatch):
     kept = []
     monkeypatch.setattr(TB, "forget", lambda rows: (kept.append(rows.inputFiles()), forget(rows)))
