@@ -115,3 +115,16 @@ def test_numbering_partitions_follow_the_batch_size(spark):
     assert id_partitions(spark, 10_000) == 1
     assert id_partitions(spark, 10**6) == min(cores, 20)
     assert id_partitions(spark, 10**12) == 500_000
+
+
+def test_plain_numbers_are_read_without_trimming(spark):
+    # values made up for the test
+    values = spark.createDataFrame([("12",), (" 12\t",), (" -9999",)], "v string")
+    tenths = values.select(R.whole_tenths("v").alias("o"))
+    assert [row.o for row in tenths.collect()] == [12, 12, None]
+    assert tenths._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
+
+
+@pytest.mark.parametrize("text", [" 1990101", "1990101 ", "\t990-1-1"])
+def test_eight_characters_with_white_space_around_a_date_are_no_date(spark, text):
+    assert one(spark, R.compact_date, text) is None
